@@ -205,3 +205,18 @@ SELECT c.city, CAST(COUNT(*) AS BIGINT) AS customers,
 FROM c LEFT JOIN t ON c.customer_id = t.customer_id
 GROUP BY c.city
 """
+
+
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of NULL values in each column of the payments table."""
+    from tally.operators.profile import null_counts as count_nulls
+
+    return count_nulls(read_table(spark, folder, "loan_payments"))
+
+
+NULL_COUNTS_SQL = """
+SELECT 'customer_id' AS column_name, COUNT(*) FILTER (WHERE customer_id IS NULL) AS null_count FROM loan_payments
+UNION ALL SELECT 'payment_date', COUNT(*) FILTER (WHERE payment_date IS NULL) FROM loan_payments
+UNION ALL SELECT 'amount_paid', COUNT(*) FILTER (WHERE amount_paid IS NULL) FROM loan_payments
+UNION ALL SELECT 'payment_status', COUNT(*) FILTER (WHERE payment_status IS NULL) FROM loan_payments
+"""
