@@ -22,6 +22,10 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, pd.Timestamp):
+        if value.tzinfo is not None:
+            value = value.tz_convert("UTC").tz_localize(None)
+        return value.to_datetime64()
     if isinstance(value, float):
         if math.isnan(value):
             return None
