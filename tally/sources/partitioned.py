@@ -18,25 +18,18 @@ from pyspark.sql.types import StructType
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_partitioned(
-    df: DataFrame,
-    path: str,
-    column: str,
-    spread: int = 8,
-    spread_by: list[str] | None = None,
-) -> None:
+def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Write ``df`` under ``path`` partitioned by ``column``, replacing only
     the partitions that ``df`` holds.
 
-    Rows are shuffled on (``column``, a hash of ``spread_by`` modulo
-    ``spread``): each partition value is written by up to ``spread`` tasks,
-    so a value holding a third of the rows is still written in parallel and
-    the number of files stays bounded by values x ``spread``.
+    The ``rebalance`` hint shuffles rows by ``column`` and lets adaptive
+    execution size the write tasks: a value holding a third of all rows is
+    split over many tasks (and files of about the advisory partition size),
+    while small values are packed together, so the file count follows the
+    data instead of the task count.
     """
-    salt_cols = spread_by or [c for c in df.columns if c != column]
-    salt = F.pmod(F.xxhash64(*salt_cols), F.lit(spread))
     (
-        df.repartition(F.col(column), salt)
+        df.hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
