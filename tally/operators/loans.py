@@ -24,11 +24,12 @@ PAYMENT_COLUMNS = ["payment_date", "amount_paid", "payment_status"]
 def unique_customers(customers: DataFrame) -> DataFrame:
     """One row per customer id.
 
-    Repeated customer rows are whole-row copies, so keeping any one row per
-    id is exact.  The result is hash-partitioned on the key, which the joins
-    below reuse without another exchange.
+    Repeated customer rows are whole-row copies, so ``distinct`` keeps
+    exactly one row per id.  It plans as a hash aggregate on the row; a
+    per-key ``dropDuplicates`` would keep ``first`` of string columns,
+    which needs a sort-based aggregate.
     """
-    return customers.dropDuplicates([KEY])
+    return customers.distinct()
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def logistic_regression(spark: SparkSession, folder: str, workspace: str | None
     root = workspace or new_workspace(spark, "heart_logistic_regression")
     raw = _exams(spark, folder)
     write_table(profile.column_profile(raw), f"{root}/profile")
-    exams = raw.dropDuplicates([KEY]).dropna(subset=FEATURES)
+    exams = raw.distinct().dropna(subset=FEATURES)
     rows = assemble(
         exams.select(KEY, TARGET, *FEATURES)
         .withColumn("label", binary_label(TARGET, "yes"))

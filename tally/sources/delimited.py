@@ -89,7 +89,7 @@ def outcome_counts(classified: DataFrame) -> DataFrame:
     )
 
 
-def read_delimited(spark, path: str, schema: str, sep: str = ",") -> DataFrame:
+def read_delimited(spark, path: str | list[str], schema: str, sep: str = ",") -> DataFrame:
     """Read headerless delimited text files with a declared schema.
 
     Quotes are not special and ``\\N`` means NULL; fields that do not parse
@@ -105,6 +105,27 @@ def read_delimited(spark, path: str, schema: str, sep: str = ",") -> DataFrame:
     )
 
 
+def append_delimited(spark, paths: str | list[str], schema: str, table_path: str, sep: str = ",") -> DataFrame:
+    """Append the rows of headerless delimited files to the Parquet table at ``table_path``.
+
+    All given files are read in one job; the source files are left in place.
+    Returns the whole table.
+    """
+    read_delimited(spark, paths, schema, sep).write.mode("append").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
+def read_csv_header(spark, path: str | list[str], schema: str | None = None) -> DataFrame:
+    """Read CSV files whose first line is a header.
+
+    Without ``schema`` the column types are inferred, which costs one extra
+    pass over the files; passing the schema skips it.
+    """
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write ``df`` as headerless delimited text with ``\\N`` for NULL."""
     df.write.mode("overwrite").option("sep", sep).option("quote", "").option(
