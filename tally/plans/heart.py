@@ -176,8 +176,6 @@ SELECT exam_id,
 FROM (SELECT DISTINCT exam_id FROM heart_exams)
 """
 
-_FEATURE_NAMES = ", ".join(f"'{c}'" for c in FEATURES)
-
 SUMMARY_STATS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, COUNT({c}) AS count, AVG({c}::DOUBLE) AS mean,
        STDDEV_SAMP({c}::DOUBLE) AS stddev, MIN({c})::DOUBLE AS min, MAX({c})::DOUBLE AS max

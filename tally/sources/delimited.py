@@ -127,7 +127,7 @@ def read_csv_header(spark, path: str | list[str], schema: str | None = None) ->
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write ``df`` as headerless delimited text with ``\\N`` for NULL."""
-    df.write.mode("overwrite").option("sep", sep).option("quote", "").option(
+    """Write ``df`` as headerless delimited text with ``\\N`` for NULL at a new ``path``."""
+    df.write.mode("errorifexists").option("sep", sep).option("quote", "").option(
         "nullValue", NULL_TOKEN
     ).csv(path)

@@ -70,11 +70,11 @@ def stage_run(
     if pending.isEmpty():
         return None
     run_id = "r" + uuid.uuid4().hex
-    pending.select("file_name").distinct().write.mode("overwrite").parquet(
+    pending.select("file_name").distinct().write.mode("errorifexists").parquet(
         f"{target}/manifest/run_id={run_id}"
     )
-    to_rows(pending).write.mode("overwrite").parquet(f"{target}/data/run_id={run_id}")
-    to_rejects(pending).write.mode("overwrite").parquet(
+    to_rows(pending).write.mode("errorifexists").parquet(f"{target}/data/run_id={run_id}")
+    to_rejects(pending).write.mode("errorifexists").parquet(
         f"{target}/quarantine/run_id={run_id}"
     )
     return run_id
@@ -82,7 +82,7 @@ def stage_run(
 
 def commit_run(spark: SparkSession, target: str, run_id: str) -> None:
     """Copy the run's manifest into the commit log: the single commit point."""
-    spark.read.parquet(f"{target}/manifest/run_id={run_id}").write.mode("overwrite").parquet(
+    spark.read.parquet(f"{target}/manifest/run_id={run_id}").write.mode("errorifexists").parquet(
         f"{target}/loaded_files/run_id={run_id}"
     )
 

@@ -20,7 +20,8 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Write ``df`` under ``path`` partitioned by ``column``, replacing only
-    the partitions that ``df`` holds.
+    the partitions that ``df`` holds (the partition-overwrite operation; other
+    partition directories at ``path`` are never touched).
 
     The ``rebalance`` hint shuffles rows by ``column`` and lets adaptive
     execution size the write tasks: a value holding a third of all rows is

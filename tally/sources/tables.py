@@ -19,6 +19,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and read it back lazily."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new Parquet table at ``path`` and read it back lazily.
+
+    An existing path is an error: jobs write into fresh folders and never
+    replace data they did not create.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -38,6 +38,7 @@ def run_versioned(stream: DataFrame, table: str, checkpoint: str) -> StreamingQu
     """Run ``stream`` until all available input is processed, versioning its updates."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch replaces the folder its own first attempt wrote.
         batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     query = (
