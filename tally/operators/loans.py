@@ -201,50 +201,51 @@ def _as_rows(values: dict[str, Column]) -> Column:
 def data_quality(customers: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per data-quality check of the loan tables with its count.
 
-    Repeated rows are counted as the sum of (copies - 1) over groups of
-    equal rows, and the customer/payer matching is one outer join of
-    per-key counts, never of raw rows.
+    Each table is grouped once by its whole row, which gives every distinct
+    row with its number of copies.  All checks are sums over those grouped
+    rows weighted by copies, repeated rows are the sum of (copies - 1), and
+    the customer/payer matching is one outer join of per-key counts, never
+    of raw rows.
     """
-    per_customer = customers.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("loan_amount").alias("loan_amount"),
-        F.first("city").alias("city"),
+    copies = F.col("copies")
+
+    def weighted(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, copies)), F.lit(0))
+
+    customer_rows = customers.groupBy(*customers.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_customer = customer_rows.groupBy(KEY).agg(
+        F.sum("copies").alias("rows"),
+        F.max(F.col("loan_amount").isNull()).alias("null_loan"),
+        F.max(F.col("city").isNull()).alias("null_city"),
     )
-    per_payer = payments.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n")
+    payment_rows = payments.groupBy(*payments.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_payer = payment_rows.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        F.sum("copies").alias("n")
     )
     matched = per_customer.join(per_payer, KEY, "full")
-    known = F.col("copies").isNotNull()
+    known = F.col("rows").isNotNull()
     customer_checks = matched.agg(
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_customer_rows"),
-        F.count_if(known & F.col("loan_amount").isNull()).alias("customers_null_loan"),
-        F.count_if(known & F.col("city").isNull()).alias("customers_null_city"),
+        F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("repeated_customer_rows"),
+        F.count_if(known & F.col("null_loan")).alias("customers_null_loan"),
+        F.count_if(known & F.col("null_city")).alias("customers_null_city"),
         F.count_if(known & F.col("n").isNull()).alias("customers_without_payment"),
         F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias(
             "payments_unknown_customer"
         ),
     )
     status_ok = F.col("payment_status").isin(ON_TIME, DELAYED)
-    payment_checks = payments.agg(
-        F.count_if(F.col(KEY).isNull()).alias("payments_null_customer"),
-        F.count_if(F.col("amount_paid").isNull()).alias("payments_null_amount"),
-        F.count_if(F.col("amount_paid") < 0).alias("payments_negative_amount"),
-        F.count_if(F.coalesce(~status_ok, F.lit(True))).alias("payments_bad_status"),
-        F.count_if(
-            F.coalesce(~F.col("payment_date").rlike(DATE_PATTERN), F.lit(True))
-        ).alias("payments_bad_date"),
-    )
-    repeated_payments = (
-        payments.groupBy(*payments.columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_payment_rows"))
+    payment_checks = payment_rows.agg(
+        weighted(F.col(KEY).isNull()).alias("payments_null_customer"),
+        weighted(F.col("amount_paid").isNull()).alias("payments_null_amount"),
+        weighted(F.col("amount_paid") < 0).alias("payments_negative_amount"),
+        weighted(F.coalesce(~status_ok, F.lit(True))).alias("payments_bad_status"),
+        weighted(F.coalesce(~F.col("payment_date").rlike(DATE_PATTERN), F.lit(True))).alias(
+            "payments_bad_date"
+        ),
+        F.coalesce(F.sum(copies - 1), F.lit(0)).alias("repeated_payment_rows"),
     )
 
     def rows(df: DataFrame) -> DataFrame:
         return df.select(_as_rows({n: F.col(n) for n in df.columns}))
 
-    return (
-        rows(customer_checks)
-        .unionByName(rows(payment_checks))
-        .unionByName(rows(repeated_payments))
-    )
+    return rows(customer_checks).unionByName(rows(payment_checks))

@@ -33,6 +33,13 @@ def test_partition_filter_reads_one_partition(spark, sf001):
     assert "(department#" in plan and "= CSE)" in plan
 
 
+def test_threshold_filter_is_pushed_into_the_scan(spark, sf001):
+    plan = marks.students_above_threshold(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(marks), GreaterThan(marks,90)]" in plan
+    plan = marks.department_average(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<department:string,marks:int>" in plan
+
+
 def test_documented_sample(spark):
     rows = [
         (1, "Alice", "CSE", 95, 6), (2, "Bob", "ECE", 78, 6), (3, "Carol", "CSE", 88, 6),
