@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators.loans import unique_customers
-from tally.session import new_workspace
+from tally.session import new_workspace, reliable_checkpoint
 from tally.sources.tables import read_table
 from tally.streaming.versioned import file_stream, latest, run_versioned
 
@@ -50,12 +50,16 @@ def outstanding_per_city(
     balance is the customers' loan total per city minus the paid total.
     """
     root = workspace or new_workspace(spark, "payments_stream")
-    customers = unique_customers(read_table(spark, folder, "loan_customers")).where(
-        F.col("loan_amount").isNotNull()
+    # De-duplicated once and stored, so micro-batches join the stored copy
+    # instead of re-reading and re-shuffling the whole customer table.
+    customers = reliable_checkpoint(
+        unique_customers(read_table(spark, folder, "loan_customers"))
+        .where(F.col("loan_amount").isNotNull())
+        .select("customer_id", "city")
     )
     paid = (
         file_stream(spark, folder, "loan_payments", max_files)
-        .join(customers.select("customer_id", "city"), "customer_id")
+        .join(customers, "customer_id")
         .groupBy("city")
         .agg(F.sum("amount_paid").alias("paid"))
     )

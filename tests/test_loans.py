@@ -90,3 +90,14 @@ def test_loan_counted_once_against_several_payments(spark):
     assert quality["payments_bad_status"] == 1
     assert quality["payments_bad_date"] == 1
     assert quality["customers_without_payment"] == 1
+
+
+def test_join_row_count_laws(spark, odd):
+    from tally.sources.tables import read_table
+    customers, payments = read_table(spark, odd, "loan_customers"), read_table(spark, odd, "loan_payments")
+    inner = ops.delayed_payments(customers, payments.withColumn("payment_status", F.lit("Delayed"))).count()
+    left = ops.customers_left_join(customers, payments).count()
+    right = ops.payments_right_join(customers, payments).count()
+    full = ops.customer_payment_full_join(customers, payments).count()
+    assert right == payments.count()
+    assert full == left + right - inner

@@ -124,3 +124,15 @@ def test_spam_tuned_svm_and_grid(spark, sf001):
     assert sorted(r.reg_param for r in grid) == [0.01, 0.1, 1.0]
     assert sum(r.is_best for r in grid) == 1
     assert all(0 <= r.mean_f1 <= 1 for r in grid)
+
+
+def test_tokens_match_tokenizer_on_random_text(spark):
+    import random
+    rnd = random.Random(11)
+    # Made-up strings mixing every whitespace character with words and Unicode.
+    pieces = [" ", "\t", "\n", "\r", "\f", "\x0b", "  ", "Word", "ÀÉÎ", "straße", "İ", "ΣΑΣ", "it's", "x,y", "😀", ""]
+    texts = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 12))) for _ in range(400)]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
+    ours = df.select("id", tokens("t").alias("a"))
+    theirs = Tokenizer(inputCol="t", outputCol="b").transform(df).select("id", "b")
+    assert ours.join(theirs, "id").where(F.col("a") != F.col("b")).count() == 0
