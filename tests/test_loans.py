@@ -28,6 +28,7 @@ def test_loan_jobs_match_sql(spark, request, which, job, sql):
 
 
 def _sample(spark):
+    # Made-up customers and payments for the test.
     customers = spark.createDataFrame(
         [
             (1, "Alice", "Delhi", 50000.0),
@@ -68,6 +69,7 @@ def test_documented_sample(spark):
 
 
 def test_loan_counted_once_against_several_payments(spark):
+    # Made-up rows: a repeated customer, several payments, NULL keys and amounts.
     customers = spark.createDataFrame(
         [(1, "A", "X", 100.0), (1, "A", "X", 100.0), (2, "B", None, None)],
         "customer_id bigint, name string, city string, loan_amount double",

@@ -41,6 +41,7 @@ def test_threshold_filter_is_pushed_into_the_scan(spark, sf001):
 
 
 def test_documented_sample(spark):
+    # Made-up student marks for the test.
     rows = [
         (1, "Alice", "CSE", 95, 6), (2, "Bob", "ECE", 78, 6), (3, "Carol", "CSE", 88, 6),
         (4, "David", "MECH", 92, 6), (5, "Emma", "CSE", 97, 6), (6, "Frank", "ECE", 90, 6),

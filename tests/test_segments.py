@@ -33,6 +33,7 @@ def test_segments_laws_and_elbow(spark, sf001):
 
 
 def test_documented_segments(spark):
+    # Made-up shoppers for the test.
     rows = [(1, 25, 50000, 60), (2, 45, 80000, 30), (3, 30, 60000, 50), (4, 35, 65000, 55),
             (5, 50, 90000, 20), (6, 23, 48000, 70), (7, 40, 70000, 40), (8, 27, 52000, 65)]
     df = spark.createDataFrame(rows, "shopper_id bigint, age bigint, income bigint, spending_score bigint")

@@ -32,6 +32,7 @@ def test_tabular_jobs_match_sql(spark, request, which, job, sql):
 
 def test_metrics_agree_with_mllib_evaluator(spark):
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    # Made-up labels and predictions for the test.
     rows = [(0.0, 0.0)] * 5 + [(0.0, 1.0)] * 2 + [(1.0, 1.0)] * 3 + [(1.0, 2.0)] + [(2.0, 0.0)] * 2
     df = spark.createDataFrame(rows, "label double, prediction double")
     conf = metrics.confusion(df, "label", "prediction")

@@ -45,7 +45,7 @@ def test_token_edge_cases(spark):
 
 
 def murmur3_x86_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, written out for the test."""
+    """Plain MurmurHash3 x86 32-bit, written out for the test."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
 
     def rotl(x, r):
