@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tally.operators import marks as ops
 from tally.session import new_workspace
-from tally.sources import delimited, incremental
+from tally.sources import catalog, delimited, incremental
 from tally.sources.partitioned import (
     partition_listing,
     read_partitioned,
@@ -66,9 +66,23 @@ def partitioned_load(spark: SparkSession, folder: str, workspace: str | None = N
     return read_partitioned(spark, path, PARTITIONED_SCHEMA)
 
 
-def partition_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Partitions of the department-partitioned table with their row counts."""
-    return partition_listing(partitioned_load(spark, folder), PARTITION_COLUMN)
+def partition_list(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Partitions of the department-partitioned table with their row counts.
+
+    The table is registered in the catalog and its partitions are listed by
+    ``SHOW PARTITIONS``; row counts come from one scan that reads partition
+    values and Parquet row counts only.
+    """
+    root = workspace or new_workspace(spark, "marks_partition_list")
+    path = f"{root}/marks_by_department"
+    write_partitioned(_marks(spark, folder).select(*PARTITIONED_COLUMNS), path, PARTITION_COLUMN)
+    name = "marks_by_department_" + root.rsplit("-", 1)[-1]
+    table = catalog.register_table(spark, "university", name, path, partitioned=True)
+    listed = catalog.show_partitions(spark, table)
+    counts = partition_listing(read_partitioned(spark, path, PARTITIONED_SCHEMA), PARTITION_COLUMN)
+    return listed.join(counts, "partition", "left").select(
+        "partition", F.coalesce("row_count", F.lit(0)).alias("row_count")
+    )
 
 
 def cleaned_department(marks: DataFrame, department: str) -> DataFrame:

@@ -55,3 +55,10 @@ def test_catalog_namespace_and_partition_listing(spark, odd, scratch):
     assert spark.table(table).count() == source.count()
     assert spark.sql(f"SELECT COUNT(*) FROM {table} WHERE department = 'CSE'").first()[0] == \
         source.where(F.col("department") == "CSE").count()
+
+
+def test_rounded_presentation_keeps_other_columns(spark):
+    from tally.functions.present import rounded
+    df = spark.createDataFrame([(1, 0.408248290463863, "a")], "k long, score double, s string")
+    row = rounded(df, 2).first()
+    assert row.k == 1 and row.score == 0.41 and row.s == "a"
