@@ -1,11 +1,9 @@
-"""Session-level helpers: where jobs write their tables, and scoped settings."""
+"""Session-level helpers: where jobs write their tables and checkpoints."""
 
 from __future__ import annotations
 
-import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,22 +40,6 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tally/{name}-{uuid.uuid4().hex[:12]}"
 
 
-@contextlib.contextmanager
-def session_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
-    """Set Spark SQL settings for the block and restore the old values."""
-    old = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in old.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
 

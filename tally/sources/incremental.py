@@ -1,15 +1,17 @@
 """File-by-file appends that survive restarts.
 
-A target folder holds three tables:
+A target folder holds four tables:
 
-    data/run_id=<id>/        rows loaded by one run
-    quarantine/run_id=<id>/  lines that run set aside
-    loaded_files/run_id=<id> the files that run committed (the commit log)
+    manifest/run_id=<id>/     the files a run set out to load
+    data/run_id=<id>/         rows loaded by that run
+    quarantine/run_id=<id>/   lines that run set aside
+    loaded_files/run_id=<id>/ the files that run committed (the commit log)
 
 Run ids start with a letter so that partition discovery always reads them
-as strings.  A run takes every file not yet in the commit log, writes its rows into a
-fresh ``run_id`` partition of ``data`` and ``quarantine``, and only then
-writes its entry in ``loaded_files``.  Readers keep the runs found in the
+as strings.  A run takes every file not yet in the commit log, records them
+in its manifest, writes their rows into a fresh ``run_id`` partition of
+``data`` and ``quarantine``, and only then copies its manifest into
+``loaded_files``.  Readers keep the runs found in the
 log.  A run that stops before its log entry is invisible and its files are
 still "new" for the next run, so every file is committed whole, exactly
 once, however often the load is restarted.  Many files share one run, so
