@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,52 +56,43 @@ def index_frequencies(df: DataFrame, column: str, output: str = "label_index") -
 
 
 def category_frequencies(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per string column and value: row count and index, plus one NULL row per column.
-
-    One multi-column ``StringIndexer`` (``handleInvalid='keep'``) indexes all
-    columns; its rows are unpivoted to (column, value, index) and counted.
-    Each column also gets a row with value NULL: its NULL count (0 when it
-    has none) and index = number of distinct non-NULL values, the bucket
-    that NULL and unseen values fall into.
+    """Per string column and value: row count and frequency index, plus one NULL row per column.
+
+    The same indexes as a multi-column ``StringIndexer`` with
+    ``handleInvalid='keep'``, in one pass: every row is unpivoted to
+    (column, value) pairs and counted; within each column the non-NULL
+    values are ranked by descending count, ties by ascending value.  Each
+    column's NULL row holds its NULL count (0 when it has none) and index =
+    number of distinct non-NULL values, the bucket of NULL and unseen values.
+    The ranking window holds one row per distinct value of a column.
     """
-    outputs = [f"{c}__index" for c in columns]
-    model = StringIndexer(
-        inputCols=columns, outputCols=outputs, handleInvalid="keep", stringOrderType="frequencyDesc"
-    ).fit(df)
-    indexed = model.transform(df.select(*columns))
     pairs = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(c).alias("value"),
-                F.col(o).cast("int").alias("value_index"),
-            )
-            for c, o in zip(columns, outputs)
-        ]
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]
+    )
+    counts = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("row_count")
     )
-    values = (
-        indexed.select(F.inline(pairs))
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value", "value_index")
-        .agg(F.count(F.lit(1)).alias("row_count"))
+    present = counts.where(F.col("value").isNotNull())
+    ranked = present.withColumn(
+        "value_index",
+        (F.row_number().over(
+            Window.partitionBy("column_name").orderBy(F.col("row_count").desc(), F.col("value").asc())
+        ) - 1).cast("int"),
     )
-    null_counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
-    null_rows = null_counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.lit(None).cast("string").alias("value"),
-                        F.lit(len(labels)).alias("value_index"),
-                        F.col(f"n{i}").alias("row_count"),
-                    )
-                    for i, (c, labels) in enumerate(zip(columns, model.labelsArray))
-                ]
-            )
+    distinct_values = present.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    null_counts = counts.where(F.col("value").isNull()).select("column_name", "row_count")
+    all_columns = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    null_rows = (
+        all_columns.join(distinct_values, "column_name", "left")
+        .join(null_counts, "column_name", "left")
+        .select(
+            "column_name",
+            F.lit(None).cast("string").alias("value"),
+            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+            F.coalesce("n", F.lit(0)).alias("value_index"),
         )
     )
-    return values.unionByName(null_rows).select("column_name", "value", "row_count", "value_index")
+    return ranked.select("column_name", "value", "row_count", "value_index").unionByName(null_rows)
 
 
 def string_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:

@@ -92,3 +92,17 @@ def test_house_svm_and_scaling(spark, sf001):
     cmp = {r.variant: r for r in houses.scaling_comparison(spark, sf001).collect()}
     assert cmp["raw"].test_rows == cmp["scaled"].test_rows == svm.count()
     assert cmp["raw"].accuracy >= 0.8 and cmp["scaled"].accuracy >= 0.8
+
+
+def test_category_index_equals_mllib_indexer(spark, odd):
+    from pyspark.ml.feature import StringIndexer
+    calls = spark.read.parquet(f"{odd}/bank_calls.parquet")
+    columns = ["job", "month", "poutcome"]
+    model = StringIndexer(inputCols=columns, outputCols=[c + "_i" for c in columns],
+                          handleInvalid="keep", stringOrderType="frequencyDesc").fit(calls)
+    from tally.operators.features import category_frequencies
+    got = {(r.column_name, r.value): r.value_index for r in category_frequencies(calls, columns).collect()}
+    for c, labels in zip(columns, model.labelsArray):
+        assert {v: i for (col, v), i in got.items() if col == c and v is not None} == \
+            {v: i for i, v in enumerate(labels)}
+        assert got[(c, None)] == len(labels)
