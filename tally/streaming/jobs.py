@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tally.operators.loans import unique_customers
 from tally.session import new_workspace, reliable_checkpoint
 from tally.sources.tables import read_table
-from tally.streaming.versioned import file_stream, latest, run_versioned
+from tally.streaming.versioned import compact, file_stream, latest, run_versioned
 
 
 def department_average(
@@ -31,6 +31,7 @@ def department_average(
         F.sum("marks").alias("total"), F.count("marks").alias("n")
     )
     run_versioned(totals, f"{root}/running", f"{root}/checkpoint")
+    compact(spark, f"{root}/running", ["department"], ["total", "n"])
     current = latest(spark, f"{root}/running", ["department"], ["total", "n"])
     if current is None:
         return spark.createDataFrame([], "department string, avg_marks double")
@@ -64,6 +65,7 @@ def outstanding_per_city(
         .agg(F.sum("amount_paid").alias("paid"))
     )
     run_versioned(paid, f"{root}/running", f"{root}/checkpoint")
+    compact(spark, f"{root}/running", ["city"], ["paid"])
     loans = unique_customers(read_table(spark, folder, "loan_customers")).groupBy("city").agg(
         F.sum("loan_amount").alias("loans")
     )
@@ -90,6 +92,7 @@ def user_song_sets(
         F.collect_set("song_id").alias("song_set")
     ).select("user_id", F.sort_array("song_set").alias("songs"))
     run_versioned(sets, f"{root}/running", f"{root}/checkpoint")
+    compact(spark, f"{root}/running", ["user_id"], ["songs"])
     current = latest(spark, f"{root}/running", ["user_id"], ["songs"])
     if current is None:
         return spark.createDataFrame([], "user_id bigint, n_songs int, songs array<bigint>")

@@ -52,11 +52,51 @@ def run_versioned(stream: DataFrame, table: str, checkpoint: str) -> StreamingQu
     return query
 
 
-def latest(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame | None:
-    """Newest version of every key, or None before the first batch."""
+def _snapshots(table: str) -> str:
+    return f"{table}_snapshots"
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        versions = spark.read.parquet(table)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def latest(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame | None:
+    """Newest version of every key, or None before the first batch.
+
+    Reads the newest snapshot (see ``compact``) and only the batch folders
+    written after it; older folders are skipped by partition pruning.
+    """
+    versions = _read(spark, table)
+    if versions is None:
+        return None
+    snapshots = _read(spark, _snapshots(table))
+    if snapshots is not None:
+        upto = snapshots.agg(F.max("upto")).first()[0]
+        base = snapshots.where(F.col("upto") == upto).select(
+            *keys, *values, F.col("upto").alias("batch_id")
+        )
+        versions = base.unionByName(
+            versions.where(F.col("batch_id") > upto).select(*keys, *values, "batch_id")
+        )
     newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     return versions.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def compact(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> None:
+    """Store the newest version of every key up to the last batch as a snapshot.
+
+    The snapshot folder ``<table>_snapshots/upto=<last batch>`` is written
+    once; later reads start from it.  Nothing is removed.
+    """
+    versions = _read(spark, table)
+    if versions is None:
+        return
+    last = versions.agg(F.max("batch_id")).first()[0]
+    target = f"{_snapshots(table)}/upto={last}"
+    if _read(spark, target) is not None:
+        return
+    current = latest(spark, table, keys, values)
+    current.write.mode("errorifexists").parquet(target)
