@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tally.session import shared_root
+
 
 def _quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create namespace ``name`` if it does not exist."""
+    """Create namespace ``name`` (at ``location`` when given) if it does not exist."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}{where}")
 
@@ -28,7 +30,7 @@ def register_table(
     For a partitioned layout the partition directories found on disk are
     added to the catalog.  Returns the qualified table name.
     """
-    ensure_database(spark, database)
+    ensure_database(spark, database, f"{shared_root(spark)}/databases/{database}.db")
     table = f"{database}.{name}"
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(table)}")
     spark.catalog.createTable(table, path=path, source="parquet")
