@@ -9,6 +9,7 @@ shared root when not given) and return what they stored, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -152,9 +153,12 @@ def file_load(spark: SparkSession, folder: str, workspace: str | None = None) ->
     file name, line number and reason); the source lines are only read.
     """
     root = workspace or new_workspace(spark, "marks_file_load")
-    classified = _classified(spark, folder)
-    write_table(delimited.rejected_lines(classified), f"{root}/quarantine")
-    return write_table(delimited.typed_rows(classified, ["line_id"]), f"{root}/marks")
+    classified = _classified(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(delimited.rejected_lines(classified), f"{root}/quarantine")
+        return write_table(delimited.typed_rows(classified, ["line_id"]), f"{root}/marks")
+    finally:
+        classified.unpersist()
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -68,18 +69,23 @@ def stage_run(
     to the set-aside lines.  The run's file list goes to ``manifest``.
     Returns the run id, or None when nothing is new.
     """
-    pending = new_lines(spark, lines, target)
-    if pending.isEmpty():
-        return None
-    run_id = "r" + uuid.uuid4().hex
-    pending.select("file_name").distinct().write.mode("errorifexists").parquet(
-        f"{target}/manifest/run_id={run_id}"
-    )
-    to_rows(pending).write.mode("errorifexists").parquet(f"{target}/data/run_id={run_id}")
-    to_rejects(pending).write.mode("errorifexists").parquet(
-        f"{target}/quarantine/run_id={run_id}"
-    )
-    return run_id
+    # Kept for the three writes below and released before returning; a
+    # lost executor recomputes its share from the source.
+    pending = new_lines(spark, lines, target).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if pending.isEmpty():
+            return None
+        run_id = "r" + uuid.uuid4().hex
+        pending.select("file_name").distinct().write.mode("errorifexists").parquet(
+            f"{target}/manifest/run_id={run_id}"
+        )
+        to_rows(pending).write.mode("errorifexists").parquet(f"{target}/data/run_id={run_id}")
+        to_rejects(pending).write.mode("errorifexists").parquet(
+            f"{target}/quarantine/run_id={run_id}"
+        )
+        return run_id
+    finally:
+        pending.unpersist()
 
 
 def commit_run(spark: SparkSession, target: str, run_id: str) -> None:
