@@ -148,6 +148,7 @@ def _spam_search(spark: SparkSession, folder: str):
         estimatorParamMaps=grid,
         evaluator=evaluator,
         foldCol="fold",
+        numFolds=FOLDS,
         parallelism=len(REG_PARAMS),
         seed=SEED,
     )
