@@ -25,12 +25,12 @@ LENGTH = 200
 _GRAM = 32
 _REACH = LENGTH - _GRAM + 1
 #: Starts in a range at most; all strings of a full range have ``_CORE`` bytes in common.
-_RANGE = 43
+_RANGE = 85
 _CORE = LENGTH - _RANGE + 1
 #: Bytes whose suffixes are sorted together; ranges with one core are never divided.
 SORT_BYTES = 1 << 18
-#: Rows sent to all executors at once; more are joined by shuffling.
-MOST_BROADCAST = 500_000
+#: List entries sent to all executors at once (under 100 bytes each); more are joined by shuffling.
+MOST_BROADCAST = 1_000_000
 
 
 def _ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -155,9 +155,25 @@ def _sort_cores(batches):
         yield flush()
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """``df`` marked for sending to all executors if it has few enough rows."""
-    return F.broadcast(df) if df.count() <= MOST_BROADCAST else df
+def _small(df: DataFrame, lists: str) -> DataFrame:
+    """``df`` marked for sending to all executors if its column of lists has few enough entries."""
+    entries = df.agg(F.sum(F.size(lists))).first()[0] or 0
+    return F.broadcast(df) if entries <= MOST_BROADCAST else df
+
+
+def _merged(column: pa.Array) -> pa.Array:
+    """Runs of starts as the stretches of bytes that their strings cover."""
+    out = []
+    for runs in column.to_pylist():
+        merged: list[dict] = []
+        for first, number in sorted((r["first"], r["number"]) for r in runs):
+            end = first + number + LENGTH - 1
+            if merged and first <= merged[-1]["end"]:
+                merged[-1]["end"] = max(merged[-1]["end"], end)
+            else:
+                merged.append({"first": first, "end": end})
+        out.append(merged)
+    return pa.array(out, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))
 
 
 def remove_repeats(documents: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -189,7 +205,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", keep: list[str] | N
     wanted = contents.where("mixed").groupBy("at.row").agg(
         F.collect_list(F.struct("core", "content", "copies", "at.first", "at.number")).alias("wanted")
     )
-    cut = plain.join(_small(wanted), "row").dropDuplicates(["row"]).select("text", "wanted").mapInArrow(
+    cut = plain.join(_small(wanted, "wanted"), "row").dropDuplicates(["row"]).select("text", "wanted").mapInArrow(
         _cut, "core bigint, content bigint, copies bigint, bytes binary"
     )
     partly = cut.repartition("core").sortWithinPartitions("core", "content").mapInArrow(
@@ -201,13 +217,16 @@ def remove_repeats(documents: DataFrame, text: str = "text", keep: list[str] | N
     found = shared.select("row", "first", "number", "content").distinct().join(repeated, "content").select(
         "row", F.struct((F.col("first") + F.col("from")).alias("first"), F.coalesce("run", "number").alias("number")).alias("run")
     )
-    runs = write_table(found.groupBy("row").agg(F.collect_list("run").alias("runs")), f"{workspace}/runs")
-    runs = runs.withColumnRenamed("row", row).withColumnRenamed("runs", "removed_runs")
+    merged = F.arrow_udf(_merged, "array<struct<first:bigint,end:bigint>>")
+    runs = write_table(
+        found.groupBy("row").agg(F.collect_list("run").alias("runs")).select("row", merged("runs").alias("removed_runs")),
+        f"{workspace}/runs",
+    ).withColumnRenamed("row", row)
 
     own = ["n_bytes", "n_removed", "n_spans", "kept_bytes"]
     kept = [c for c in keep or documents.columns if c.lower() not in own]
     joined = texts.select(F.struct(*map(named, kept)).alias("kept"), named(text).alias("text"), F.col(row)).join(
-        _small(runs), row, "left"
+        _small(runs, "removed_runs"), row, "left"
     )
     result = F.arrow_udf(_without, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary")
     return joined.select("kept", result("text", "removed_runs").alias("result")).select("kept.*", "result.*")
@@ -217,14 +236,11 @@ def _without(texts: pa.Array, runs: pa.Array) -> pa.Array:
     rows = []
     for text, own in zip(texts, runs):
         data = (text.as_py() or "").encode()
-        edge = np.zeros(len(data) + 1, np.int64)
-        for run in own.as_py() or ():
-            edge[run["first"]] += 1
-            edge[run["first"] + run["number"] + LENGTH - 1] -= 1
-        gone = np.cumsum(edge[:-1]) > 0
-        begins = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum())
-        kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if begins else data
-        rows.append((len(data), len(data) - len(kept), begins, kept))
+        gone = own.as_py() or []
+        begins = [0, *(run["end"] for run in gone)]
+        ends = [*(run["first"] for run in gone), len(data)]
+        kept = b"".join(data[a:b] for a, b in zip(begins, ends))
+        rows.append((len(data), len(data) - len(kept), len(gone), kept))
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     columns = list(zip(*rows)) or [()] * 4
     return pa.StructArray.from_arrays(
