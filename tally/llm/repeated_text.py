@@ -164,7 +164,8 @@ def _small(df: DataFrame, lists: str) -> DataFrame:
 def _merged(column: pa.Array) -> pa.Array:
     """Runs of starts as the stretches of bytes that their strings cover."""
     out = []
-    for runs in column.to_pylist():
+    for value in column:
+        runs = value.as_py()
         merged: list[dict] = []
         for first, number in sorted((r["first"], r["number"]) for r in runs):
             end = first + number + LENGTH - 1
