@@ -88,7 +88,7 @@ def write_captures(
         F.col("request_id"),
         _block(beside, f"Content-Type: application/http; msgtype=request{END}"),
         _block(
-            "GET ", F.coalesce(F.nullif(F.regexp_replace("url", r"^[a-zA-Z]+://[^/]*", ""), F.lit("")), F.lit("/")),
+            "GET /", F.regexp_replace("url", r"^[a-zA-Z]+://[^/]*/?|^/", ""),
             f" HTTP/1.1{END}Host: ", F.regexp_extract("url", r"^[a-zA-Z]+://([^/]*)", 1), END, END,
         ),
     )
