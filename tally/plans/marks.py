@@ -16,10 +16,12 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tally.operators import marks as ops
 from tally.session import new_workspace
-from tally.sources import catalog, delimited, incremental
+from tally.sources import delimited, incremental
 from tally.sources.partitioned import (
     partition_listing,
+    read_partition,
     read_partitioned,
+    replace_partition,
     write_partitioned,
 )
 from tally.sources.tables import read_table, write_table
@@ -70,20 +72,10 @@ def partitioned_load(spark: SparkSession, folder: str, workspace: str | None = N
 def partition_list(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """Partitions of the department-partitioned table with their row counts.
 
-    The table is registered in the catalog and its partitions are listed by
-    ``SHOW PARTITIONS``; row counts come from one scan that reads partition
-    values and Parquet row counts only.
+    Each is named after its exact value.  The counts come from one scan that reads
+    partition values and Parquet row counts only.
     """
-    root = workspace or new_workspace(spark, "marks_partition_list")
-    path = f"{root}/marks_by_department"
-    write_partitioned(_marks(spark, folder).select(*PARTITIONED_COLUMNS), path, PARTITION_COLUMN)
-    name = "marks_by_department_" + root.rsplit("-", 1)[-1]
-    table = catalog.register_table(spark, "university", name, path, partitioned=True)
-    listed = catalog.show_partitions(spark, table)
-    counts = partition_listing(read_partitioned(spark, path, PARTITIONED_SCHEMA), PARTITION_COLUMN)
-    return listed.join(counts, "partition", "left").select(
-        "partition", F.coalesce("row_count", F.lit(0)).alias("row_count")
-    )
+    return partition_listing(partitioned_load(spark, folder, workspace), PARTITION_COLUMN)
 
 
 def cleaned_department(marks: DataFrame, department: str) -> DataFrame:
@@ -102,30 +94,35 @@ def partition_overwrite(
 ) -> DataFrame:
     """Replace one department's partition with a cleaned reload.
 
-    The reload holds only rows of that department, so the dynamic
-    overwrite replaces that one directory and leaves every other partition,
-    including near-identical values such as 'cse' or ' CSE', untouched.
+    Only that department's directory is written, so every other partition,
+    including near-identical values such as 'cse' or ' CSE', stays untouched.
+    If no row survives the cleaning, the partition ends up empty.
     """
     root = workspace or new_workspace(spark, "marks_partition_overwrite")
     path = f"{root}/marks_by_department"
     marks = _marks(spark, folder)
     write_partitioned(marks.select(*PARTITIONED_COLUMNS), path, PARTITION_COLUMN)
-    write_partitioned(cleaned_department(marks, department), path, PARTITION_COLUMN)
+    replace_partition(cleaned_department(marks, department), path, PARTITION_COLUMN, department)
     return read_partitioned(spark, path, PARTITIONED_SCHEMA)
 
 
 def department_students_above_threshold(
-    spark: SparkSession, folder: str, department: str = "CSE", threshold: float = 90
+    spark: SparkSession,
+    folder: str,
+    department: str = "CSE",
+    threshold: float = 90,
+    table_path: str | None = None,
 ) -> DataFrame:
     """One department's records above the threshold, read from its partition only.
 
-    The department predicate is on the partition column, so the scan lists
-    and reads the one matching directory (``PartitionFilters`` in the plan).
+    ``table_path`` names a department-partitioned table that exists already, which
+    is then read as it is; without it one is written from the marks first.
     """
-    table = partitioned_load(spark, folder)
-    return ops.above_threshold(
-        table.where(F.col(PARTITION_COLUMN) == F.lit(department)), threshold
-    ).select("student_id", "name", "marks", "semester")
+    if table_path is None:
+        table_path = f"{new_workspace(spark, 'marks_partitioned')}/marks_by_department"
+        write_partitioned(_marks(spark, folder).select(*PARTITIONED_COLUMNS), table_path, PARTITION_COLUMN)
+    rows = read_partition(spark, table_path, PARTITIONED_SCHEMA, department)
+    return ops.above_threshold(rows, threshold).select("student_id", "name", "marks", "semester")
 
 
 def layout_comparison(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:

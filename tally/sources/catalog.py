@@ -28,11 +28,11 @@ def register_table(
     """Register the Parquet data at ``path`` as external table ``database.name``.
 
     For a partitioned layout the partition directories found on disk are
-    added to the catalog.  Returns the qualified table name.
+    added to the catalog.  A table of that name that exists already is an error.
+    Returns the qualified table name.
     """
     ensure_database(spark, database, f"{shared_root(spark)}/databases/{database}.db")
     table = f"{database}.{name}"
-    spark.sql(f"DROP TABLE IF EXISTS {_quoted(table)}")
     spark.catalog.createTable(table, path=path, source="parquet")
     if partitioned:
         spark.sql(f"ALTER TABLE {_quoted(table)} RECOVER PARTITIONS")

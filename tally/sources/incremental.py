@@ -89,8 +89,13 @@ def stage_run(
 
 
 def commit_run(spark: SparkSession, target: str, run_id: str) -> None:
-    """Copy the run's manifest into the commit log: the single commit point."""
-    spark.read.parquet(f"{target}/manifest/run_id={run_id}").write.mode("errorifexists").parquet(
+    """Copy the run's manifest into the commit log: the single commit point.
+
+    The log entry is one file, which is there as a whole or not at all, so a
+    stop during the commit never leaves some of the run's files logged.
+    """
+    manifest = spark.read.parquet(f"{target}/manifest/run_id={run_id}")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(
         f"{target}/loaded_files/run_id={run_id}"
     )
 

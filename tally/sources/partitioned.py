@@ -5,6 +5,8 @@ goes to ``column=__HIVE_DEFAULT_PARTITION__`` and reads back as NULL.
 Reads always pass the schema, so values such as ``' CSE'`` or ``'007'``
 come back as the exact strings written rather than re-typed.
 
+An empty string, which would go to the NULL directory, is stored as a marker.
+
 Overwrites are dynamic: only the partitions present in the written rows
 are replaced, every other directory stays as it was.
 """
@@ -16,6 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+EMPTY_PARTITION = "__EMPTY_STRING__"
+#: Characters that a directory name holds as % and their two-digit code.
+_ESCAPED = {*map(chr, range(1, 32)), *'"#%\'*/:=?\\{[]^', "\x7f"}
+
+
+def partition_folder(path: str, column: str, value: str | None) -> str:
+    """The directory that holds the rows with ``value``."""
+    stored = DEFAULT_PARTITION if value is None else value or EMPTY_PARTITION
+    return f"{path}/{column}=" + "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in stored)
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
@@ -30,7 +41,8 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     data instead of the task count.
     """
     (
-        df.hint("rebalance", column)
+        df.withColumn(column, F.when(F.col(column) == "", EMPTY_PARTITION).otherwise(F.col(column)))
+        .hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
@@ -38,9 +50,27 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     )
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: str | None) -> None:
+    """Make ``df`` the whole content of one partition, also if it has no rows."""
+    df.drop(column).write.mode("overwrite").parquet(partition_folder(path, column, value))
+
+
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned table with its declared schema (partition column last)."""
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    column = schema[-1].name
+    value = F.when(F.col(column) == EMPTY_PARTITION, "").otherwise(F.col(column))
+    return _stored(spark, path, schema).withColumn(column, value)
+
+
+def read_partition(spark: SparkSession, path: str, schema: StructType, value: str) -> DataFrame:
+    """The rows of one partition; no other directory is read."""
+    column = schema[-1].name
+    rows = _stored(spark, path, schema).where(F.col(column) == F.lit(value or EMPTY_PARTITION))
+    return rows if value else rows.withColumn(column, F.lit(""))
 
 
 def partition_listing(table: DataFrame, column: str) -> DataFrame:

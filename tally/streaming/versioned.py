@@ -2,8 +2,8 @@
 
 A streaming aggregation in update mode emits, per micro-batch, the new
 value of every key that changed.  ``foreachBatch`` writes those rows to
-``<table>/batch_id=<n>``, overwriting that one folder, so a batch replayed
-after a failure rewrites the same rows instead of adding them again.  The
+``<table>/batch_id=<n>``.  A batch replayed after a failure writes the same
+values to that folder again, and the result has each key once.  The
 current result is the newest version of each key, picked with ``max_by``,
 which aggregates map-side and never gathers a key's history in one place.
 
@@ -14,6 +14,8 @@ batch: no row is lost and none is counted twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,23 +25,24 @@ from pyspark.sql.utils import AnalysisException
 def file_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` found in ``folder``.
 
-    The table file ``<name>.parquet`` is the first input; files named
-    ``<name>-<anything>.parquet`` that appear later are new input.  The
-    schema is taken from the table file.
+    The table ``<name>.parquet``, one file or a folder of part files, is the first
+    input; files added to that folder, and files or folders named
+    ``<name>-<anything>.parquet`` that appear beside it, are new input.  The schema
+    is taken from the table.
     """
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    root = folder.rstrip("/")
+    reader = spark.readStream.schema(spark.read.parquet(f"{root}/{name}.parquet").schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(folder)
+    return reader.parquet(f"{root}/{name}{{.parquet,-*.parquet}}")
 
 
 def run_versioned(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Run ``stream`` until all available input is processed, versioning its updates."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch replaces the folder its own first attempt wrote.
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        # A replayed batch adds the same values of the same keys again, which changes no result.
+        batch.write.mode("append").parquet(f"{table}/batch_id={batch_id}")
 
     query = (
         stream.writeStream.outputMode("update")
@@ -53,6 +56,7 @@ def run_versioned(stream: DataFrame, table: str, checkpoint: str) -> StreamingQu
 
 
 def _snapshots(table: str) -> str:
+    """Where complete snapshots are listed: (upto, path), one file for each."""
     return f"{table}_snapshots"
 
 
@@ -74,10 +78,8 @@ def latest(spark: SparkSession, table: str, keys: list[str], values: list[str])
         return None
     snapshots = _read(spark, _snapshots(table))
     if snapshots is not None:
-        upto = snapshots.agg(F.max("upto")).first()[0]
-        base = snapshots.where(F.col("upto") == upto).select(
-            *keys, *values, F.col("upto").alias("batch_id")
-        )
+        upto, path = snapshots.agg(F.max(F.struct("upto", "path"))).first()[0]
+        base = spark.read.parquet(path).select(*keys, *values, F.lit(upto).alias("batch_id"))
         versions = base.unionByName(
             versions.where(F.col("batch_id") > upto).select(*keys, *values, "batch_id")
         )
@@ -88,15 +90,17 @@ def latest(spark: SparkSession, table: str, keys: list[str], values: list[str])
 def compact(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> None:
     """Store the newest version of every key up to the last batch as a snapshot.
 
-    The snapshot folder ``<table>_snapshots/upto=<last batch>`` is written
-    once; later reads start from it.  Nothing is removed.
+    A snapshot gets a folder of its own, and is listed in one file once it is
+    complete.  One that a stopped run left unfinished is never read.
     """
     versions = _read(spark, table)
     if versions is None:
         return
     last = versions.agg(F.max("batch_id")).first()[0]
-    target = f"{_snapshots(table)}/upto={last}"
-    if _read(spark, target) is not None:
+    listed = _read(spark, _snapshots(table))
+    if listed is not None and listed.agg(F.max("upto")).first()[0] >= last:
         return
-    current = latest(spark, table, keys, values)
-    current.write.mode("errorifexists").parquet(target)
+    path = f"{table}_snapshot_data/{uuid.uuid4().hex}"
+    latest(spark, table, keys, values).write.mode("errorifexists").parquet(path)
+    mark = spark.range(1).select(F.lit(last).cast("bigint").alias("upto"), F.lit(path).alias("path"))
+    mark.coalesce(1).write.mode("append").parquet(_snapshots(table))

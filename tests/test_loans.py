@@ -27,45 +27,25 @@ def test_loan_jobs_match_sql(spark, request, which, job, sql):
     assert_matches_sql(job(spark, folder), folder, sql)
 
 
-def _sample(spark):
-    # Made-up customers and payments for the test.
+def test_joins_of_known_loans(spark):
+    # Loans made up for the test: paid in parts, overpaid, never paid, and a payer who isn't a customer.
     customers = spark.createDataFrame(
-        [
-            (1, "Alice", "Delhi", 50000.0),
-            (2, "Bob", "Mumbai", 30000.0),
-            (3, "Charlie", "Bangalore", 45000.0),
-            (4, "David", "Delhi", 60000.0),
-            (5, "Emma", "Chennai", 40000.0),
-        ],
+        [(70, "Aud", "Voss", 900.0), (71, "Bo", "Voss", 300.0), (72, "Cai", "Rjukan", 120.0)],
         "customer_id bigint, name string, city string, loan_amount double",
     )
     payments = spark.createDataFrame(
-        [
-            (1, "2025-01-15", 45000.0, "OnTime"),
-            (2, "2025-01-25", 25000.0, "Delayed"),
-            (3, "2025-02-05", 45000.0, "OnTime"),
-            (4, "2025-02-20", 40000.0, "Delayed"),
-            (6, "2025-03-01", 30000.0, "Delayed"),
-        ],
+        [(70, "2023-06-01", 250.0, "OnTime"), (70, "2023-07-01", 250.0, "Delayed"),
+         (71, "2023-06-03", 310.0, "OnTime"), (99, "2023-06-04", 1.0, "Delayed")],
         "customer_id bigint, payment_date string, amount_paid double, payment_status string",
     )
-    return customers, payments
-
-
-def test_documented_sample(spark):
-    customers, payments = _sample(spark)
-    per_city = {
-        r.city: r.total_outstanding
-        for r in ops.outstanding_per_city(customers, payments).collect()
-    }
-    assert per_city == {"Delhi": 25000.0, "Mumbai": 5000.0, "Bangalore": 0.0, "Chennai": 40000.0}
-    delayed = sorted(r.customer_id for r in ops.delayed_payments(customers, payments).collect())
-    assert delayed == [2, 4]
-    assert ops.customers_left_join(customers, payments).count() == 5
+    cities = ops.outstanding_per_city(customers, payments).collect()
+    assert {r.city: r.total_outstanding for r in cities} == {"Voss": 390.0, "Rjukan": 120.0}
+    assert [r.customer_id for r in ops.delayed_payments(customers, payments).collect()] == [70]
+    assert ops.customers_left_join(customers, payments).count() == 4
     right = ops.payments_right_join(customers, payments)
-    assert right.count() == 5
-    assert right.where(F.col("customer_id").isNull()).first().payer_id == 6
-    assert ops.customer_payment_full_join(customers, payments).count() == 6
+    assert right.count() == 4
+    assert right.where(F.col("customer_id").isNull()).first().payer_id == 99
+    assert ops.customer_payment_full_join(customers, payments).count() == 5
 
 
 def test_loan_counted_once_against_several_payments(spark):

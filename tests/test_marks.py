@@ -40,19 +40,47 @@ def test_threshold_filter_is_pushed_into_the_scan(spark, sf001):
     assert "ReadSchema: struct<department:string,marks:int>" in plan
 
 
-def test_documented_sample(spark):
-    # Made-up student marks for the test.
-    rows = [
-        (1, "Alice", "CSE", 95, 6), (2, "Bob", "ECE", 78, 6), (3, "Carol", "CSE", 88, 6),
-        (4, "David", "MECH", 92, 6), (5, "Emma", "CSE", 97, 6), (6, "Frank", "ECE", 90, 6),
-        (7, "Grace", "MECH", 84, 6), (8, "Helen", "EEE", 91, 6),
-    ]
+def test_averages_and_threshold_of_known_marks(spark):
+    # Marks made up for the test: a NULL, the threshold itself, and one just above it.
+    rows = [(31, "Ola", "BIO", 91, 2), (32, "Per", "BIO", None, 2), (33, "Siv", "BIO", 90, 1), (34, "Tor", "LAW", 40, 3)]
     df = spark.createDataFrame(rows, "student_id bigint, name string, department string, marks int, semester int")
     from tally.operators import marks as ops
-    avg = {r.department: r.avg_marks for r in ops.department_average(df).collect()}
-    assert avg == pytest.approx({"CSE": 280 / 3, "ECE": 84.0, "EEE": 91.0, "MECH": 88.0})
-    assert ops.top_department(ops.department_average(df)).first().department == "CSE"
-    assert sorted(r.student_id for r in ops.above_threshold(df, 90).collect()) == [1, 4, 5, 8]
+    assert {r.department: r.avg_marks for r in ops.department_average(df).collect()} == {"BIO": 90.5, "LAW": 40.0}
+    assert ops.top_department(ops.department_average(df)).first().department == "BIO"
+    assert [r.student_id for r in ops.above_threshold(df, 90).collect()] == [31]
+
+
+def test_partition_values_that_are_hard_to_store(spark, scratch):
+    """Empty, NULL and special department values keep their rows through every partition job."""
+    # Marks made up for the test.
+    rows = [(1, "a", "R/D", 95, 1), (2, "b", "", 96, 1), (3, "c", None, 97, 1), (4, "d", "CSE", 101, 1), (5, "e", "x=50%", 98, 1)]
+    spark.createDataFrame(rows, "student_id bigint, name string, department string, marks int, semester int").write.parquet(
+        f"{scratch}/marks.parquet"
+    )
+    loaded = marks.partitioned_load(spark, scratch, f"{scratch}/load")
+    assert {(r.student_id, r.department) for r in loaded.collect()} == {(r[0], r[2]) for r in rows}
+    listed = {r.partition: r.row_count for r in marks.partition_list(spark, scratch, f"{scratch}/list").collect()}
+    names = ["R/D", "", "__HIVE_DEFAULT_PARTITION__", "CSE", "x=50%"]
+    assert listed == {f"department={name}": 1 for name in names}
+    # no row of CSE is valid, so the partition ends up empty
+    kept = marks.partition_overwrite(spark, scratch, workspace=f"{scratch}/overwrite")
+    assert {r.student_id for r in kept.collect()} == {1, 2, 3, 5}
+    layouts = marks.layout_comparison(spark, scratch, f"{scratch}/layouts").collect()
+    flat, partitioned = ({(r.department, r.avg_marks) for r in layouts if r.layout == x} for x in ("flat", "partitioned"))
+    assert flat == partitioned
+    table = f"{scratch}/load/marks_by_department"
+    for value, student in (("R/D", 1), ("", 2), ("x=50%", 5)):
+        found = marks.department_students_above_threshold(spark, "unused", value, table_path=table)
+        assert [r.student_id for r in found.collect()] == [student]
+
+
+def test_commit_log_entry_is_one_file(spark, scratch):
+    """A load is logged as a whole or not at all."""
+    from tally.sources import incremental
+    lines = spark.range(40).selectExpr("concat('f', id) AS file_name", "id").repartition(8)
+    incremental.load_new_files(spark, lines, scratch, lambda df: df, lambda df: df.limit(0))
+    log = incremental.loaded_files(spark, scratch)
+    assert log.count() == 40 and len(log.inputFiles()) == 1
 
 
 def test_top_department_tie_and_null_group(spark):

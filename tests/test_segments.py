@@ -32,13 +32,10 @@ def test_segments_laws_and_elbow(spark, sf001):
     assert elbow[2].inertia >= elbow[3].inertia >= elbow[4].inertia
 
 
-def test_documented_segments(spark):
-    # Made-up shoppers for the test.
-    rows = [(1, 25, 50000, 60), (2, 45, 80000, 30), (3, 30, 60000, 50), (4, 35, 65000, 55),
-            (5, 50, 90000, 20), (6, 23, 48000, 70), (7, 40, 70000, 40), (8, 27, 52000, 65)]
+def test_two_clear_segments(spark):
+    # Shoppers made up for the test: two far groups, with one repeated point.
+    rows = [(1, 20, 100, 5), (2, 22, 110, 6), (3, 22, 110, 6), (4, 60, 900, 90), (5, 64, 940, 88)]
     df = spark.createDataFrame(rows, "shopper_id bigint, age bigint, income bigint, spending_score bigint")
     from tally.operators.clusters import kmeans_segments
     out = kmeans_segments(df, "shopper_id", segments.FEATURES, 2, segments.ORDER).collect()
-    clusters = {r.shopper_id: r.cluster for r in out}
-    assert len(set(clusters.values())) == 2
-    assert all(clusters[s] == 0 for s in (1, 3, 4, 6, 8)) or all(clusters[s] == 1 for s in (2, 5))
+    assert {r.shopper_id: r.cluster for r in out} == {1: 0, 2: 0, 3: 0, 4: 1, 5: 1}

@@ -1,4 +1,5 @@
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ def test_catalog_namespace_and_partition_listing(spark, odd, scratch):
     path = os.path.join(scratch, "by_department")
     source = spark.read.parquet(f"{odd}/marks.parquet").select(*marks.PARTITIONED_COLUMNS)
     write_partitioned(source, path, "department")
-    table = catalog.register_table(spark, "university", "marks_by_department", path, partitioned=True)
+    table = catalog.register_table(spark, "university", "marks_" + uuid.uuid4().hex, path, partitioned=True)
     listed = {r[0] for r in catalog.show_partitions(spark, table).collect()}
     expected = {
         r.partition

@@ -1,4 +1,5 @@
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ def _split_source(spark, folder, name, target, parts):
 
 def _arrive(staging, file, source, name, i):
     target = f"{name}.parquet" if i == 0 else f"{name}-{i:03d}.parquet"
-    os.link(os.path.join(staging, file), os.path.join(source, target))
+    shutil.copy(os.path.join(staging, file), os.path.join(source, target))
 
 
 CASES = [
@@ -42,7 +43,7 @@ def test_restart_neither_loses_nor_repeats(spark, odd, scratch, name, job, sql):
     os.makedirs(source)
     for other in ("loan_customers",):
         if name == "loan_payments":
-            os.link(f"{odd}/{other}.parquet", f"{source}/{other}.parquet")
+            shutil.copy(f"{odd}/{other}.parquet", f"{source}/{other}.parquet")
     for i, f in enumerate(files[:3]):
         _arrive(staging, f, source, name, i)
     work = f"{scratch}/work"
@@ -52,3 +53,26 @@ def test_restart_neither_loses_nor_repeats(spark, odd, scratch, name, job, sql):
     # The same job rerun on the same workspace sees only the new files.
     result = job(spark, source, workspace=work, max_files=2)
     assert_matches_sql(result, odd, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_table_stored_as_part_files(spark, odd, scratch, name, job, sql):
+    """The table is a folder; one of its part files arrives after the first run."""
+    source, work = f"{scratch}/source", f"{scratch}/work"
+    for table in {name, "loan_customers"}:
+        spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(f"{source}/{table}.parquet")
+    parts = sorted(f for f in os.listdir(f"{source}/{name}.parquet") if f.endswith(".parquet"))
+    late = f"{source}/{name}.parquet/{parts[-1]}"
+    os.rename(late, f"{scratch}/{parts[-1]}")
+    job(spark, source, workspace=work)
+    shutil.copy(f"{scratch}/{parts[-1]}", late)
+    assert_matches_sql(job(spark, source, workspace=work), odd, sql)
+
+
+def test_unfinished_snapshot_is_not_read(spark, odd, scratch):
+    """A stop after the snapshot's data but before its listing leaves the result right."""
+    work = f"{scratch}/work"
+    jobs.department_average(spark, odd, workspace=work)
+    half = spark.read.parquet(f"{work}/running").limit(1).drop("batch_id")
+    half.write.parquet(f"{work}/running_snapshot_data/unfinished")
+    assert_matches_sql(jobs.department_average(spark, odd, workspace=work), odd, marks.DEPARTMENT_AVERAGE_SQL)
