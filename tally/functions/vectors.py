@@ -1,9 +1,8 @@
 """Entries of MLlib vectors as plain columns.
 
-``to_json`` writes a vector through its SQL form
-(type, size, indices, values), which ``from_json`` reads back as arrays.
-This exposes the stored entries of a sparse vector, explicit zeros
-included, without densifying it or calling Python.
+``unwrap_udt`` shows a vector as it is stored (type, size, indices, values), so the
+entries of a sparse vector, explicit zeros included, come out without densifying
+it or calling Python.
 """
 
 from __future__ import annotations
@@ -11,15 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VECTOR_JSON = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
-
 
 def vector_entries(vector: Column | str) -> Column:
     """array<struct<index:int, value:double>> of a vector's stored entries."""
-    vector = F.col(vector) if isinstance(vector, str) else vector
-    parsed = F.from_json(F.to_json(F.struct(vector.alias("v"))), _VECTOR_JSON).getField("v")
+    stored = F.unwrap_udt(vector)
     indices = F.when(
-        parsed.getField("type") == 1,
-        F.sequence(F.lit(0), parsed.getField("size") - 1),
-    ).otherwise(parsed.getField("indices"))
-    return F.arrays_zip(indices.alias("index"), parsed.getField("values").alias("value"))
+        stored.getField("type") == 1,
+        F.sequence(F.lit(0), F.size(stored.getField("values")) - 1),
+    ).otherwise(stored.getField("indices"))
+    return F.arrays_zip(indices.alias("index"), stored.getField("values").alias("value"))

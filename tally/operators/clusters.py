@@ -1,24 +1,60 @@
 """K-means segmentation and inertia of cluster assignments.
 
-Clusters are renumbered by their centroids (ascending on a chosen order of
-features), so cluster numbers are stable for a given set of centroids
-instead of depending on the initialisation order.  Inertia is recomputed
-from the memberships: centroids are the per-cluster means, and each row
-adds its squared Euclidean distance to its own centroid.
+MLlib finds the centroids; plain aggregates then settle them: rows go to their
+nearest centroid, ties to the lower number, and centroids move to the mean of
+their rows until none moves.  Clusters are numbered by their centroids, so the
+numbers do not depend on how the search began.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.operators.features import assemble
 
+#: A centroid that moves less than this share of its own size stands still.
+STILL = 1e-12
+
+
+def _squares(features: list[str], center: tuple[float, ...]) -> Column:
+    return sum((F.col(f) - F.lit(float(c))) ** 2 for f, c in zip(features, center))
+
+
+def _nearest(features: list[str], centers: list[tuple[float, ...]]) -> tuple[Column, Column]:
+    """(number of the nearest centroid, ties to the lower one; squared distance to it)."""
+    distances = F.array(*[_squares(features, c) for c in centers])
+    least = F.array_min(distances)
+    return (F.array_position(distances, least) - 1).cast("int"), least
+
+
+def _settled(rows: DataFrame, features: list[str], centers: list[tuple], positions: list[int]) -> list[tuple]:
+    """Move centroids to the means of their rows until none moves.
+
+    Each move lowers the inertia, so this ends.  A centroid left without rows
+    restarts at the row farthest from its own centroid.
+    """
+    while True:
+        centers = sorted(set(centers), key=lambda c: (tuple(c[p] for p in positions), c))
+        cluster, distance = _nearest(features, centers)
+        found = rows.groupBy(cluster.alias("cluster")).agg(
+            *[F.avg(f).alias(f"mean_{i}") for i, f in enumerate(features)],
+            F.max(F.struct(distance.alias("distance"), *[F.col(f).cast("double").alias(f"at_{i}") for i, f in enumerate(features)])).alias("far"),
+        ).collect()
+        moved = {r["cluster"]: tuple(r[f"mean_{i}"] for i in range(len(features))) for r in found}
+        if found and len(moved) < len(centers):
+            far = max(r["far"] for r in found)
+            if far["distance"] > 0:
+                centers = [*moved.values(), tuple(far[1:])]
+                continue
+            return sorted(moved.values(), key=lambda c: (tuple(c[p] for p in positions), c))
+        if all(abs(a - b) <= STILL * max(1.0, abs(a)) for i, c in enumerate(centers) for a, b in zip(c, moved.get(i, c))):
+            return centers
+        centers = list(moved.values())
+
 
 def kmeans_segments(
     df: DataFrame,
@@ -29,50 +65,39 @@ def kmeans_segments(
     seed: int = 42,
     max_iter: int = 300,
 ) -> DataFrame:
-    """(key, cluster) for every row with all features present.
+    """(key, features, cluster) for every row with all features present.
 
-    Lloyd iterations run until the centroids stop moving (``tol=0``) or
-    ``max_iter``; clusters are then numbered 0..k-1 by ascending centroid
-    values of ``order_by``.
+    Clusters are numbered from 0 by ascending centroid values of ``order_by``.
+    ``max_iter`` bounds MLlib's search only; what it leaves unsettled is settled
+    afterwards.  Rows are dealt out and sorted by their key first, so a second fit
+    to the same table starts from the same rows.  Fewer than ``k`` distinct rows
+    give as many clusters as there are.
     """
-    rows = assemble(df, features)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0).fit(rows)
-    centers = model.clusterCenters()
+    rows = df.select(key, *features).dropna(subset=features)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = assemble(rows.repartition(tasks, key).sortWithinPartitions(key, *features), features)
+    found = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0).fit(dealt).clusterCenters()
     positions = [features.index(c) for c in order_by]
-    ranked = sorted(range(len(centers)), key=lambda i: tuple(centers[i][p] for p in positions))
-    renumber = F.create_map(
-        *itertools.chain.from_iterable((F.lit(old), F.lit(new)) for new, old in enumerate(ranked))
-    )
-    return model.transform(rows).select(key, *features, F.element_at(renumber, F.col("prediction")).alias("cluster"))
+    centers = _settled(rows, features, [tuple(map(float, c)) for c in found], positions)
+    return rows.withColumn("cluster", _nearest(features, centers)[0])
 
 
 def inertia(assigned: DataFrame, group: list[str], cluster: str, features: list[str]) -> DataFrame:
-    """Per ``group`` (and cluster): member count and sum of squared distances to the centroid.
+    """Per ``group`` and cluster: member count and sum of squared distances to the centroid.
 
-    Centroids come from one grouped mean; the centroid table holds one row
-    per cluster and is joined back on the cluster key.
+    That sum is the count times the variance of each feature, so one aggregate
+    gives it and no row meets its centroid.
     """
-    keys = group + [cluster]
-    centroids = assigned.groupBy(*keys).agg(*[F.avg(c).alias(f"_c_{c}") for c in features])
-    joined = assigned.join(centroids, keys)
-    squared = sum((F.col(c) - F.col(f"_c_{c}")) ** 2 for c in features)
-    return joined.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("members"), F.sum(squared).alias("inertia")
+    variance = sum(F.var_pop(c) for c in features)
+    return assigned.groupBy(*group, cluster).agg(
+        F.count(F.lit(1)).alias("members"), (F.count(F.lit(1)) * variance).alias("inertia")
     )
 
 
 def array_inertia(df: DataFrame, label: str, vector: str) -> DataFrame:
     """Per label: vector count and the sum of squared distances of array vectors to the
-    label's centroid (per-position mean in double precision)."""
-    vectors = df.withColumn("_v", F.transform(vector, lambda x: x.cast("double")))
-    centroids = vectors.groupBy(label).agg(
-        Summarizer.mean(array_to_vector("_v")).alias("_mean"), F.count(F.lit(1)).alias("n_vectors")
-    )
-    from pyspark.ml.functions import vector_to_array
-
-    centroids = centroids.withColumn("_centroid", vector_to_array("_mean")).drop("_mean")
-    joined = vectors.join(centroids, label)
-    distance = F.aggregate(
-        F.zip_with("_v", "_centroid", lambda x, c: (x - c) * (x - c)), F.lit(0.0), lambda acc, v: acc + v
-    )
-    return joined.groupBy(label, "n_vectors").agg(F.sum(distance).alias("inertia"))
+    label's centroid, from the sample variance of each position."""
+    values = array_to_vector(F.transform(vector, lambda x: x.cast("double")))
+    found = df.groupBy(label).agg(Summarizer.variance(values).alias("_v"), F.count(F.lit(1)).alias("n_vectors"))
+    total = F.aggregate(vector_to_array("_v"), F.lit(0.0), lambda a, v: a + v)
+    return found.select(label, "n_vectors", (total * (F.col("n_vectors") - 1)).alias("inertia"))

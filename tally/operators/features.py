@@ -7,11 +7,14 @@ run on the JVM without Python.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, StandardScaler, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.functions.text import STOP_WORDS, tokens
+from tally.operators.numbering import numbered
+
 
 def binary_label(value: Column | str, positive: str) -> Column:
     """1.0 when the value equals ``positive`` exactly, 0.0 otherwise, NULL for NULL."""
@@ -24,6 +27,14 @@ def assemble(df: DataFrame, columns: list[str], output: str = "features") -> Dat
     return VectorAssembler(inputCols=columns, outputCol=output, handleInvalid="skip").transform(df)
 
 
+def term_vectors(docs: DataFrame, text: str, buckets: int = 1000) -> DataFrame:
+    """Add ``words`` (tokens), ``filtered`` (stop words removed) and ``tf``
+    (their counts in hashed buckets) for each document."""
+    remover = StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=STOP_WORDS)
+    counter = HashingTF(inputCol="filtered", outputCol="tf", numFeatures=buckets)
+    return counter.transform(remover.transform(docs.withColumn("words", tokens(text))))
+
+
 def long_form(df: DataFrame, key: str, vector: str) -> DataFrame:
     """(key, position, value) rows of a vector column."""
     return df.select(
@@ -44,15 +55,12 @@ def standardize(df: DataFrame, column: str = "features", output: str = "scaled",
 def index_frequencies(df: DataFrame, column: str, output: str = "label_index") -> DataFrame:
     """Each distinct non-NULL value with its row count and frequency index.
 
-    Index 0 is the most frequent value, ties in ascending value order.  The
-    fitted ``StringIndexer`` maps every row, then the rows are counted per
-    (value, index), so the counting stays distributed.
+    Index 0 is the most frequent value, ties in ascending value order, as a
+    ``StringIndexer`` numbers them, but no list of values reaches the driver.
     """
-    present = df.where(F.col(column).isNotNull())
-    model = StringIndexer(inputCol=column, outputCol=output, stringOrderType="frequencyDesc").fit(present)
-    return model.transform(present.select(column)).groupBy(column, output).agg(
-        F.count(F.lit(1)).alias("row_count")
-    ).select(column, "row_count", output)
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
+    ranked = numbered(counts, [F.col("row_count").desc(), F.col(column).asc()], output)
+    return ranked.withColumn(output, F.col(output).cast("double"))
 
 
 def category_frequencies(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -60,11 +68,11 @@ def category_frequencies(df: DataFrame, columns: list[str]) -> DataFrame:
 
     The same indexes as a multi-column ``StringIndexer`` with
     ``handleInvalid='keep'``, in one pass: every row is unpivoted to
-    (column, value) pairs and counted; within each column the non-NULL
-    values are ranked by descending count, ties by ascending value.  Each
-    column's NULL row holds its NULL count (0 when it has none) and index =
-    number of distinct non-NULL values, the bucket of NULL and unseen values.
-    The ranking window holds one row per distinct value of a column.
+    (column, value) pairs and counted; the non-NULL values of all columns are
+    numbered together by column, descending count and ascending value, and each
+    column's first number is taken off.  Each column's NULL row holds its NULL
+    count (0 when it has none) and index = number of distinct non-NULL values,
+    the bucket of NULL and unseen values.
     """
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]
@@ -72,27 +80,24 @@ def category_frequencies(df: DataFrame, columns: list[str]) -> DataFrame:
     counts = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("row_count")
     )
-    present = counts.where(F.col("value").isNotNull())
-    ranked = present.withColumn(
-        "value_index",
-        (F.row_number().over(
-            Window.partitionBy("column_name").orderBy(F.col("row_count").desc(), F.col("value").asc())
-        ) - 1).cast("int"),
+    order = [F.col("column_name").asc(), F.col("value").isNull().asc(), F.col("row_count").desc(), F.col("value").asc()]
+    places = numbered(counts, order, "place")
+    sizes = places.groupBy("column_name").agg(
+        F.min("place").alias("first"),
+        F.count("value").cast("int").alias("n"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("row_count"))), F.lit(0)).alias("nulls"),
+    )
+    ranked = places.where(F.col("value").isNotNull()).join(sizes, "column_name").select(
+        "column_name", "value", "row_count", (F.col("place") - F.col("first")).cast("int").alias("value_index")
     )
-    distinct_values = present.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("n"))
-    null_counts = counts.where(F.col("value").isNull()).select("column_name", "row_count")
     all_columns = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    null_rows = (
-        all_columns.join(distinct_values, "column_name", "left")
-        .join(null_counts, "column_name", "left")
-        .select(
-            "column_name",
-            F.lit(None).cast("string").alias("value"),
-            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-            F.coalesce("n", F.lit(0)).alias("value_index"),
-        )
+    null_rows = all_columns.join(sizes, "column_name", "left").select(
+        "column_name",
+        F.lit(None).cast("string").alias("value"),
+        F.coalesce("nulls", F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce("n", F.lit(0)).alias("value_index"),
     )
-    return ranked.select("column_name", "value", "row_count", "value_index").unionByName(null_rows)
+    return ranked.unionByName(null_rows)
 
 
 def string_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:

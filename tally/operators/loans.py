@@ -10,7 +10,7 @@ customer side stays NULL, and NULL ids never match.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = "customer_id"
@@ -81,10 +81,15 @@ def payments_right_join(customers: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def customer_payment_full_join(customers: DataFrame, payments: DataFrame) -> DataFrame:
-    """Matched pairs plus unmatched customers and unmatched payments."""
-    return _joined(customers, payments, "full").select(
-        *CUSTOMER_COLUMNS, "payer_id", *PAYMENT_COLUMNS
-    )
+    """Matched pairs plus unmatched customers and unmatched payments.
+
+    A payment without a payer matches nobody.  Such payments are added afterwards,
+    because the join would send them all to one task.
+    """
+    columns = [*CUSTOMER_COLUMNS, "payer_id", *PAYMENT_COLUMNS]
+    joined = _joined(customers, payments.where(F.col(KEY).isNotNull()), "full").select(*columns)
+    nobody = payments.where(F.col(KEY).isNull()).select(F.col(KEY).alias("payer_id"), *PAYMENT_COLUMNS)
+    return joined.unionByName(nobody, allowMissingColumns=True)
 
 
 def unmatched_records(customers: DataFrame, payments: DataFrame) -> DataFrame:
@@ -184,6 +189,47 @@ def delayed_customers_per_city(customers: DataFrame, payments: DataFrame) -> Dat
     )
 
 
+def _month(date: Column) -> Column:
+    """'YYYY-MM' of a calendar date written YYYY-MM-DD or DD/MM/YYYY, else NULL."""
+    iso = F.regexp_replace(date, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")
+    real = iso.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & iso.try_cast("date").isNotNull()
+    return F.when(real, F.substring(iso, 1, 7))
+
+
+def performance_by_month(customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per city and month: payments, delayed ones, the sum received and what is still owed.
+
+    Loans and payments are summed together per city and month, each loan in a row
+    without a month; a running total over a city's months does the rest.  That
+    row stays only for undated payments, or for a city without any payment.
+    """
+    people = unique_customers(customers)
+    loans = people.select("city", F.lit(None).cast("string").alias("month"), F.col("loan_amount").alias("loan"))
+    paid = payments.join(people.select(KEY, "city", "loan_amount"), KEY).select(
+        "city",
+        _month(F.col("payment_date")).alias("month"),
+        F.lit(1).alias("payment"),
+        (F.col("payment_status") == DELAYED).alias("is_delayed"),
+        F.col("amount_paid").alias("amount"),
+        F.when(F.col("loan_amount").isNotNull(), F.col("amount_paid")).alias("repaid"),
+    )
+    months = loans.unionByName(paid, allowMissingColumns=True).groupBy("city", "month").agg(
+        F.count("payment").alias("payments"),
+        F.count_if("is_delayed").alias("delayed"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("received"),
+        F.coalesce(F.sum("repaid"), F.lit(0.0)).alias("repaid"),
+        F.sum("loan").alias("loan"),
+    )
+    city = Window.partitionBy("city")
+    so_far = city.orderBy(F.col("month").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        months.withColumn("outstanding", F.sum("loan").over(city) - F.sum("repaid").over(so_far))
+        .withColumn("in_city", F.sum("payments").over(city))
+        .where((F.col("payments") > 0) | (F.col("in_city") == 0))
+        .select("city", "month", "payments", "delayed", "received", "outstanding")
+    )
+
+
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 

@@ -1,34 +1,24 @@
 """Bank marketing jobs over a folder holding ``bank_calls``.
 
 The schema as a report, category indexes of every string column, and a
-decision tree against a random forest predicting term-deposit sign-up.
-String features are indexed with one extra bucket for NULL and unseen
-values; the indexes carry nominal metadata, so the trees split them as
-unordered categories.
+decision tree against a random forest predicting term-deposit sign-up, which
+also ranks calls so that the most promising customers are called first.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.split import is_test
 from tally.operators import metrics, profile
-from tally.operators.features import binary_label, category_frequencies, string_columns
+from tally.operators.classifiers import forest, held_out_scores, tree
+from tally.operators.features import category_frequencies, string_columns
+from tally.operators.numbering import numbered
 from tally.sources.tables import read_table
 
 KEY = "call_id"
 TARGET = "y"
 POSITIVE = "yes"
-NEGATIVE = "no"
-SEED = 42
-# Finer thresholds on continuous columns (duration, balance, pdays) and a
-# floor on leaf size keep a depth-5 tree from overfitting small leaves.
-MIN_BINS = 128
-MIN_LEAF_ROWS = 10
 
 
 def _calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,75 +36,26 @@ def category_index(spark: SparkSession, folder: str) -> DataFrame:
     return category_frequencies(calls, string_columns(calls, exclude=(TARGET,)))
 
 
-def prepared(calls: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-    """Rows with all numeric features present, labelled and tagged train/test."""
-    categorical = string_columns(calls, exclude=(TARGET,))
-    numeric = [c for c in calls.columns if c not in categorical and c not in (KEY, TARGET)]
-    rows = (
-        calls.dropna(subset=numeric)
-        .withColumn("label", binary_label(TARGET, POSITIVE))
-        .withColumn("is_test", is_test(F.col(KEY)))
-    )
-    return rows, categorical, numeric
-
-
-def feature_stages(train: DataFrame, categorical: list[str], numeric: list[str]) -> tuple[PipelineModel, int]:
-    """Fit the category indexer on training rows; return it with the assembler
-    and the ``maxBins`` needed by the largest category count (plus its extra bucket)."""
-    indexer = StringIndexer(
-        inputCols=categorical,
-        outputCols=[f"{c}__index" for c in categorical],
-        handleInvalid="keep",
-        stringOrderType="frequencyDesc",
-    ).fit(train)
-    assembler = VectorAssembler(
-        inputCols=[f"{c}__index" if c in categorical else c for c in categorical + numeric],
-        outputCol="features",
-    )
-    max_bins = max([MIN_BINS] + [len(labels) + 1 for labels in indexer.labelsArray])
-    return PipelineModel(stages=[indexer, assembler]), max_bins
-
-
-def _models(max_bins: int) -> dict:
-    common = dict(labelCol="label", featuresCol="features", maxDepth=5, impurity="gini",
-                  maxBins=max_bins, minInstancesPerNode=MIN_LEAF_ROWS, seed=SEED)
-    return {
-        "decision_tree": DecisionTreeClassifier(**common),
-        "random_forest": RandomForestClassifier(numTrees=50, bootstrap=True, **common),
-    }
-
-
-def _scored(spark: SparkSession, folder: str, which: tuple[str, ...]) -> dict[str, DataFrame]:
-    rows, categorical, numeric = prepared(_calls(spark, folder))
-    train = rows.where(~F.col("is_test"))
-    features, max_bins = feature_stages(train, categorical, numeric)
-    featured = features.transform(rows)
-    train_features = featured.where(~F.col("is_test"))
-    test_features = featured.where(F.col("is_test"))
-    models = _models(max_bins)
-    out = {}
-    for name in which:
-        model = Pipeline(stages=[models[name]]).fit(train_features)
-        predicted = F.when(F.col("prediction") == 1.0, POSITIVE).otherwise(NEGATIVE)
-        out[name] = model.transform(test_features).select(KEY, TARGET, predicted.alias("predicted"))
-    return out
+def _predictions(scores: DataFrame) -> DataFrame:
+    return scores.select(F.col("row_key").alias(KEY), F.col("label").alias(TARGET), "predicted")
 
 
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Depth-5 decision tree; one prediction per held-out call."""
-    return _scored(spark, folder, ("decision_tree",))["decision_tree"]
+    return _predictions(held_out_scores(_calls(spark, folder), KEY, TARGET, {"tree": tree()})["tree"])
 
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """50-tree, depth-5 random forest; one prediction per held-out call."""
-    return _scored(spark, folder, ("random_forest",))["random_forest"]
+    return _predictions(held_out_scores(_calls(spark, folder), KEY, TARGET, {"forest": forest()})["forest"])
 
 
 def tree_vs_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and weighted F1 of both models on the same held-out calls."""
-    scored = _scored(spark, folder, ("decision_tree", "random_forest"))
+    models = {"decision_tree": tree(), "random_forest": forest()}
+    scored = held_out_scores(_calls(spark, folder), KEY, TARGET, models)
     reports = [
-        metrics.overall(metrics.confusion(df, TARGET, "predicted"), TARGET, "predicted").select(
+        metrics.overall(metrics.confusion(df, "label", "predicted"), "label", "predicted").select(
             F.lit(name).alias("model"), F.col("rows").alias("test_rows"), "accuracy", "weighted_f1"
         )
         for name, df in scored.items()
@@ -122,6 +63,23 @@ def tree_vs_forest(spark: SparkSession, folder: str) -> DataFrame:
     return reports[0].unionByName(reports[1])
 
 
+def call_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out calls ranked by the forest's probability of a sign-up, in tenths.
+
+    Priority 1 and tenth 1 are called first; ties go to the smaller call id.
+    """
+    scores = held_out_scores(_calls(spark, folder), KEY, TARGET, {"forest": forest()})["forest"]
+    chance = F.coalesce(F.element_at("chances", POSITIVE), F.lit(0.0))
+    calls = _predictions(scores.withColumn("predicted", chance)).withColumnRenamed("predicted", "probability_yes")
+    ranked = numbered(calls, [F.col("probability_yes").desc(), F.col(KEY).asc()], "place")
+    total = ranked.count()
+    return ranked.select(
+        KEY, TARGET, "probability_yes",
+        (F.col("place") + 1).alias("priority"),
+        (F.floor(F.col("place") * 10 / F.lit(max(total, 1))) + 1).cast("int").alias("tenth"),
+    )
+
+
 SCHEMA_REPORT_SQL = """
 SELECT CAST(ordinal_position - 1 AS INTEGER) AS position, column_name,
        CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'

@@ -14,9 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import loans
 from tally.session import new_workspace
+from tally.sources.catalog import register_table
+from tally.sources.delimited import read_delimited
 from tally.sources.tables import read_table, write_table
 
 
+CUSTOMER_SCHEMA = "customer_id bigint, name string, city string, loan_amount double"
+PAYMENT_SCHEMA = "customer_id bigint, payment_date string, amount_paid double, payment_status string"
+
+
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "loan_customers"), read_table(spark, folder, "loan_payments")
 
@@ -51,6 +57,26 @@ def customer_balances(spark: SparkSession, folder: str) -> DataFrame:
     return loans.customer_balances(*_inputs(spark, folder))
 
 
+def performance_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's payments, delays, receipts and outstanding balance month by month."""
+    return loans.performance_by_month(*_inputs(spark, folder))
+
+
+def load_text_tables(spark: SparkSession, customers: str, payments: str, workspace: str | None = None) -> str:
+    """Load headerless customer and payment files into typed tables of a new database.
+
+    ``customers`` and ``payments`` are paths of comma-separated files with quoted
+    text.  The tables are called ``customers`` and ``payments``; returns the
+    database's name.
+    """
+    root = workspace or new_workspace(spark, "loan_tables")
+    database = "loans_" + root.rstrip("/").rsplit("-", 1)[-1]
+    for name, path, schema in (("customers", customers, CUSTOMER_SCHEMA), ("payments", payments, PAYMENT_SCHEMA)):
+        write_table(read_delimited(spark, path, schema, quoted=True), f"{root}/{name}")
+        register_table(spark, database, name, f"{root}/{name}")
+    return database
+
+
 def outstanding_per_city(spark: SparkSession, folder: str) -> DataFrame:
     """Outstanding balance per city, each customer's payments netted once."""
     return loans.outstanding_per_city(*_inputs(spark, folder)).select(
@@ -220,3 +246,22 @@ UNION ALL SELECT 'payment_date', COUNT(*) FILTER (WHERE payment_date IS NULL) FR
 UNION ALL SELECT 'amount_paid', COUNT(*) FILTER (WHERE amount_paid IS NULL) FROM loan_payments
 UNION ALL SELECT 'payment_status', COUNT(*) FILTER (WHERE payment_status IS NULL) FROM loan_payments
 """
+
+LOAN_PERFORMANCE_BY_MONTH_SQL = r"""
+WITH c AS (SELECT DISTINCT * FROM loan_customers),
+d AS (SELECT *, CASE WHEN regexp_full_match(payment_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                     THEN payment_date[7:10] || '-' || payment_date[4:5] || '-' || payment_date[1:2]
+                     WHEN regexp_full_match(payment_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN payment_date END AS iso
+      FROM loan_payments),
+p AS (SELECT c.city, c.loan_amount, strftime(TRY_CAST(iso AS DATE), '%Y-%m') AS month, amount_paid, payment_status
+      FROM d JOIN c USING (customer_id)),
+m AS (SELECT city, month, COUNT(*) AS payments, COUNT(*) FILTER (payment_status = 'Delayed') AS delayed,
+             COALESCE(SUM(amount_paid), 0.0) AS received,
+             COALESCE(SUM(amount_paid) FILTER (loan_amount IS NOT NULL), 0.0) AS repaid
+      FROM p GROUP BY 1, 2),
+l AS (SELECT city, SUM(loan_amount) AS loans FROM c GROUP BY 1)
+SELECT l.city, m.month, COALESCE(m.payments, 0) AS payments, COALESCE(m.delayed, 0) AS delayed,
+       COALESCE(m.received, 0.0) AS received,
+       l.loans - COALESCE(SUM(m.repaid) OVER (PARTITION BY l.city ORDER BY m.month NULLS LAST), 0.0) AS outstanding
+FROM l LEFT JOIN m ON l.city IS NOT DISTINCT FROM m.city
+"""

@@ -9,7 +9,6 @@ shared root when not given) and return what they stored, read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -150,12 +149,47 @@ def file_load(spark: SparkSession, folder: str, workspace: str | None = None) ->
     file name, line number and reason); the source lines are only read.
     """
     root = workspace or new_workspace(spark, "marks_file_load")
-    classified = _classified(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(delimited.rejected_lines(classified), f"{root}/quarantine")
-        return write_table(delimited.typed_rows(classified, ["line_id"]), f"{root}/marks")
-    finally:
-        classified.unpersist()
+    classified = _classified(spark, folder)
+    write_table(delimited.rejected_lines(classified), f"{root}/quarantine")
+    return write_table(delimited.typed_rows(classified, ["line_id"]), f"{root}/marks")
+
+
+def partition_append(
+    spark: SparkSession, folder: str, table_path: str | None = None, workspace: str | None = None
+) -> DataFrame:
+    """Add the valid upload lines to a stored department-partitioned table and report on it.
+
+    ``table_path`` names the table; without it one is written from the marks first.
+    Under ``workspace`` go the lines that do not fit (``quarantine``) and the CSE rows
+    above 90 (``cse_above_90``), read from that partition only.  Returns each
+    department's rows from before and from the uploads, its average and its rows above 90.
+    """
+    root = workspace or new_workspace(spark, "marks_append")
+    if table_path is None:
+        table_path = f"{root}/marks_by_department"
+        write_partitioned(_marks(spark, folder).select(*PARTITIONED_COLUMNS), table_path, PARTITION_COLUMN)
+    stored = read_partitioned(spark, table_path, PARTITIONED_SCHEMA)
+    before = write_table(
+        stored.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("old_rows")), f"{root}/rows_before"
+    )
+    classified = _classified(spark, folder)
+    write_table(delimited.rejected_lines(classified), f"{root}/quarantine")
+    uploads = delimited.typed_rows(classified, []).select(*PARTITIONED_COLUMNS)
+    write_partitioned(uploads, table_path, PARTITION_COLUMN, mode="append")
+    write_table(ops.above_threshold(read_partition(spark, table_path, PARTITIONED_SCHEMA, "CSE"), 90), f"{root}/cse_above_90")
+    after = read_partitioned(spark, table_path, PARTITIONED_SCHEMA).groupBy(PARTITION_COLUMN).agg(
+        F.count(F.lit(1)).alias("all_rows"),
+        F.avg("marks").alias("avg_marks"),
+        F.count_if(F.col("marks") > 90).alias("above_90"),
+    )
+    # each department has one row on either side, so a grouping joins them, NULL included
+    both = after.unionByName(before, allowMissingColumns=True).groupBy(PARTITION_COLUMN).agg(
+        F.coalesce(F.max("old_rows"), F.lit(0)).alias("old_rows"),
+        *[F.max(c).alias(c) for c in ("all_rows", "avg_marks", "above_90")],
+    )
+    return both.select(
+        PARTITION_COLUMN, "old_rows", (F.col("all_rows") - F.col("old_rows")).alias("new_rows"), "avg_marks", "above_90"
+    )
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,6 +299,14 @@ MARKS_FILE_LOAD_SQL = (
     + "FROM classified WHERE outcome = 'valid'"
 )
 
+MARKS_PARTITION_APPEND_SQL = (
+    "WITH " + _PARSED_LINES + ", uploads AS (SELECT" + _TYPED_COLUMNS + """FROM classified WHERE outcome = 'valid'),
+both_tables AS (SELECT department, marks, 1 AS old FROM marks UNION ALL SELECT department, marks, 0 FROM uploads)
+SELECT department, CAST(SUM(old) AS BIGINT) AS old_rows, CAST(SUM(1 - old) AS BIGINT) AS new_rows,
+       AVG(marks) AS avg_marks, COUNT(*) FILTER (marks > 90) AS above_90
+FROM both_tables GROUP BY department"""
+)
+
 MARKS_INCREMENTAL_LOAD_SQL = (
     "WITH " + _PARSED_LINES + "SELECT line_id, file_name," + _TYPED_COLUMNS
     + "FROM classified WHERE outcome = 'valid'"

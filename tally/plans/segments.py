@@ -33,7 +33,7 @@ def shopper_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shopper_elbow(spark: SparkSession, folder: str) -> DataFrame:
-    """Inertia of the segmentation for each k, recomputed from its memberships."""
+    """Inertia of the segmentation for each k, computed from the memberships of ``shopper_segments``."""
     per_cluster = inertia(_segments(spark, folder), ["k"], "cluster", FEATURES)
     return per_cluster.groupBy("k").agg(
         F.count(F.lit(1)).cast("int").alias("clusters"), F.sum("inertia").alias("inertia")

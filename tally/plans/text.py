@@ -12,10 +12,10 @@ each fold during cross-validation.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LinearSVC, NaiveBayes
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import IDF, IndexToString, StringIndexer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ from tally.functions.split import fold_of, is_test
 from tally.functions.text import STOP_WORDS, is_stop_word, tokens
 from tally.functions.vectors import vector_entries
 from tally.operators import metrics
-from tally.operators.features import index_frequencies
+from tally.operators.classifiers import held_out_text_scores
+from tally.operators.features import index_frequencies, term_vectors
 from tally.session import new_workspace
 from tally.sources.tables import read_table, write_table
 
@@ -54,16 +55,6 @@ def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
     return _positions(_messages(spark, folder)).where(~is_stop_word("token"))
 
 
-def term_vectors(docs: DataFrame, text: str) -> DataFrame:
-    """Add ``words`` (tokens), ``filtered`` (stop words removed) and ``tf``
-    (counts in 1,000 hashed buckets) for each document."""
-    with_tokens = docs.withColumn("words", tokens(text))
-    filtered = StopWordsRemover(
-        inputCol="words", outputCol="filtered", stopWords=STOP_WORDS
-    ).transform(with_tokens)
-    return HashingTF(inputCol="filtered", outputCol="tf", numFeatures=BUCKETS).transform(filtered)
-
-
 def _long(df: DataFrame, key: str, vector: str, name: str) -> DataFrame:
     return df.select(key, F.inline(vector_entries(vector))).select(
         key, F.col("index").alias("bucket"), F.col("value").alias(name)
@@ -101,29 +92,18 @@ def _label_model(train: DataFrame, label: str):
     return StringIndexer(inputCol=label, outputCol="label_index").fit(train)
 
 
-def symptom_naive_bayes(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
-    """Whole job: naive Bayes on TF-IDF of symptom notes, held-out predictions.
+def classify_text(
+    table: DataFrame, key: str, text: str, target: str, workspace: str | None = None
+) -> DataFrame:
+    """Whole job: naive Bayes on TF-IDF of any table's text column, held-out predictions.
 
-    The label indexer and the IDF are fitted on training notes only.  The
-    per-class precision, recall and F1 and the overall accuracy and weighted
-    F1 on the test notes are stored under ``workspace``.
+    Returns (key, label, predicted) and stores it under ``workspace``, along with
+    precision, recall and F1 of each class and the overall accuracy and weighted F1.
     """
-    root = workspace or new_workspace(spark, "symptom_naive_bayes")
-    docs = _labelled_docs(read_table(spark, folder, "symptom_notes"), "note_id", "symptoms", "label")
-    train = docs.where(~F.col("is_test"))
-    labels = _label_model(train, "label")
-    model = Pipeline(
-        stages=[
-            labels,
-            IDF(inputCol="tf", outputCol="features"),
-            NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=1.0,
-                       modelType="multinomial"),
-            IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
-        ]
-    ).fit(train)
+    root = workspace or new_workspace(table.sparkSession, "text_classes")
+    scores = held_out_text_scores(table, key, text, target)
     scored = write_table(
-        model.transform(docs.where(F.col("is_test"))).select("note_id", "label", "predicted"),
-        f"{root}/test_predictions",
+        scores.select(F.col("row_key").alias(key), "label", "predicted"), f"{root}/test_predictions"
     )
     conf = metrics.confusion(scored, "label", "predicted")
     write_table(metrics.per_class(conf, "label", "predicted"), f"{root}/class_metrics")
@@ -131,6 +111,16 @@ def symptom_naive_bayes(spark: SparkSession, folder: str, workspace: str | None
     return scored
 
 
+def symptom_naive_bayes(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Tell contagious from other complaints by the words of symptom notes."""
+    return classify_text(read_table(spark, folder, "symptom_notes"), "note_id", "symptoms", "label", workspace)
+
+
+def document_languages(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Tell the languages of documents apart by their words."""
+    return classify_text(read_table(spark, folder, "documents"), "doc_id", "text", "lang", workspace)
+
+
 def _spam_search(spark: SparkSession, folder: str):
     docs = _labelled_docs(_messages(spark, folder), "msg_id", "text", "label")
     train = docs.where(~F.col("is_test")).withColumn("fold", fold_of(F.col("msg_id"), FOLDS))
@@ -156,6 +146,13 @@ def _spam_search(spark: SparkSession, folder: str):
     return docs, labels, search.fit(indexed_train), grid, svm
 
 
+def spam_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The tuned spam model: from term vectors to ``predicted``, 'spam' or 'ham'."""
+    _, labels, cv_model, _, _ = _spam_search(spark, folder)
+    named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
+    return PipelineModel(stages=[cv_model.bestModel, named])
+
+
 def grid_report(avg_metrics: list[float], values: list[float]) -> list[tuple[float, float, bool]]:
     """(value, mean metric, is_best) rows; the first best value wins ties."""
     best = max(range(len(values)), key=lambda i: (avg_metrics[i], -i))

@@ -89,20 +89,20 @@ def outcome_counts(classified: DataFrame) -> DataFrame:
     )
 
 
-def read_delimited(spark, path: str | list[str], schema: str, sep: str = ",") -> DataFrame:
+def _text_options(sep: str, quoted: bool) -> dict:
+    options = {"sep": sep, "nullValue": NULL_TOKEN, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return options | ({"quote": '"', "escape": '"'} if quoted else {"quote": ""})
+
+
+def read_delimited(spark, path: str | list[str], schema: str, sep: str = ",", quoted: bool = False) -> DataFrame:
     """Read headerless delimited text files with a declared schema.
 
-    Quotes are not special and ``\\N`` means NULL; fields that do not parse
-    as their declared type read as NULL, and extra fields are dropped.
+    ``\\N`` means NULL; fields that do not parse as their declared type read as
+    NULL, and extra fields are dropped.  Quotes are ordinary characters unless the
+    files are ``quoted``: then quotes enclose a text that holds separators, and two
+    stand for one.  A row is always one line.
     """
-    return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("quote", "")
-        .option("nullValue", NULL_TOKEN)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**_text_options(sep, quoted), mode="PERMISSIVE").csv(path)
 
 
 def append_delimited(spark, paths: str | list[str], schema: str, table_path: str, sep: str = ",") -> DataFrame:
@@ -126,8 +126,10 @@ def read_csv_header(spark, path: str | list[str], schema: str | None = None) ->
     return reader.csv(path)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write ``df`` as headerless delimited text with ``\\N`` for NULL at a new ``path``."""
-    df.write.mode("errorifexists").option("sep", sep).option("quote", "").option(
-        "nullValue", NULL_TOKEN
-    ).csv(path)
+def write_delimited(df: DataFrame, path: str, sep: str = ",", quoted: bool = False) -> None:
+    """Write ``df`` as headerless delimited text with ``\\N`` for NULL at a new ``path``.
+
+    ``read_delimited`` with the same arguments gives the same rows back, if no text
+    has a line break; without ``quoted``, texts may have no separators either.
+    """
+    df.write.mode("errorifexists").options(**_text_options(sep, quoted)).csv(path)

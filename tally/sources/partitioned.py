@@ -29,10 +29,11 @@ def partition_folder(path: str, column: str, value: str | None) -> str:
     return f"{path}/{column}=" + "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in stored)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> None:
+def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "overwrite") -> None:
     """Write ``df`` under ``path`` partitioned by ``column``, replacing only
     the partitions that ``df`` holds (the partition-overwrite operation; other
-    partition directories at ``path`` are never touched).
+    partition directories at ``path`` are never touched).  With mode "append"
+    the rows are added to their partitions, and no stored file changes.
 
     The ``rebalance`` hint shuffles rows by ``column`` and lets adaptive
     execution size the write tasks: a value holding a third of all rows is
@@ -43,7 +44,7 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     (
         df.withColumn(column, F.when(F.col(column) == "", EMPTY_PARTITION).otherwise(F.col(column)))
         .hint("rebalance", column)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)

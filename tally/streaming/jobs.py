@@ -1,4 +1,4 @@
-"""Streaming versions of the marks, payments and listens reports.
+"""Streaming versions of the marks, payments and listens reports, and spam labels.
 
 Each job reads its table as a file stream (new files are new input), keeps
 its aggregation state in a checkpoint, writes the running result as a
@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.split import is_test
+from tally.operators.features import term_vectors
 from tally.operators.loans import unique_customers
+from tally.plans.text import spam_model
 from tally.session import new_workspace, reliable_checkpoint
 from tally.sources.tables import read_table
-from tally.streaming.versioned import compact, file_stream, latest, run_versioned
+from tally.streaming.versioned import compact, file_stream, latest, run_versioned, stored_model
 
 
 def department_average(
@@ -97,3 +100,27 @@ def user_song_sets(
     if current is None:
         return spark.createDataFrame([], "user_id bigint, n_songs int, songs array<bigint>")
     return current.select("user_id", F.size("songs").alias("n_songs"), "songs")
+
+
+def spam_labels(
+    spark: SparkSession, folder: str, workspace: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Label messages as spam or ham as they arrive, with a model trained and stored before.
+
+    The model learns from the labelled training messages; held-out and unlabelled
+    ones arrive as a stream.  Labels are written to a table whose log makes each
+    batch count once; a message that was sent repeatedly appears once.
+    """
+    root = workspace or new_workspace(spark, "spam_stream")
+    model = stored_model(spark, f"{root}/model", lambda: spam_model(spark, folder))
+    messages = file_stream(spark, folder, "spam_messages", max_files)
+    arriving = messages.where(F.col("label").isNull() | is_test("msg_id")).select("msg_id", "text")
+    labelled = model.transform(term_vectors(arriving, "text")).select("msg_id", "predicted")
+    (
+        labelled.writeStream.format("parquet")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{root}/labels")
+        .awaitTermination()
+    )
+    return spark.read.schema("msg_id bigint, predicted string").parquet(f"{root}/labels").distinct()

@@ -15,7 +15,9 @@ batch: no row is lost and none is counted twice.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,3 +106,16 @@ def compact(spark: SparkSession, table: str, keys: list[str], values: list[str])
     latest(spark, table, keys, values).write.mode("errorifexists").parquet(path)
     mark = spark.range(1).select(F.lit(last).cast("bigint").alias("upto"), F.lit(path).alias("path"))
     mark.coalesce(1).write.mode("append").parquet(_snapshots(table))
+
+
+def stored_model(spark: SparkSession, path: str, train: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model stored at ``path``; the first call trains and stores it.
+
+    A model is listed in one file once it is complete, so one that a stopped run
+    left unfinished is never loaded.
+    """
+    if _read(spark, f"{path}_listed") is None:
+        saved = f"{path}/{uuid.uuid4().hex}"
+        train().write().save(saved)
+        spark.createDataFrame([(saved,)], "path string").coalesce(1).write.mode("append").parquet(f"{path}_listed")
+    return PipelineModel.load(spark.read.parquet(f"{path}_listed").agg(F.min("path")).first()[0])

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import loans as ops
 from tally.plans import loans
+from tally.sources.delimited import write_delimited
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -17,6 +18,7 @@ CASES = [
     (loans.delayed_customers_per_city, loans.DELAYED_CUSTOMERS_PER_CITY_SQL),
     (loans.loan_data_quality, loans.LOAN_DATA_QUALITY_SQL),
     (loans.reconcile, loans.LOAN_RECONCILIATION_SQL),
+    (loans.performance_by_month, loans.LOAN_PERFORMANCE_BY_MONTH_SQL),
 ]
 
 
@@ -83,3 +85,17 @@ def test_join_row_count_laws(spark, odd):
     full = ops.customer_payment_full_join(customers, payments).count()
     assert right == payments.count()
     assert full == left + right - inner
+
+
+def test_text_files_load_as_they_were_written(spark, scratch):
+    # Customers and payments made up for the test: quotes, separators, spaces, empty and missing texts.
+    people = spark.createDataFrame(
+        [(1, 'Ida "Io" Aas', " Moss, north", 10.5), (2, "", None, None), (3, '"', "Ås ", 0.1), (3, '"', "Ås ", 0.1)],
+        loans.CUSTOMER_SCHEMA,
+    )
+    paid = spark.createDataFrame([(1, "2023-01-05", -2.25, "OnTime "), (None, "", None, None)], loans.PAYMENT_SCHEMA)
+    write_delimited(people, f"{scratch}/people", quoted=True)
+    write_delimited(paid, f"{scratch}/paid", quoted=True)
+    database = loans.load_text_tables(spark, f"{scratch}/people", f"{scratch}/paid")
+    for name, rows in (("customers", people), ("payments", paid)):
+        assert sorted(map(str, spark.table(f"{database}.{name}").collect())) == sorted(map(str, rows.collect()))

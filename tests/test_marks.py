@@ -14,6 +14,7 @@ CASES = [
     (marks.partition_list, marks.MARKS_PARTITION_LIST_SQL),
     (marks.partition_overwrite, marks.MARKS_PARTITION_OVERWRITE_SQL),
     (marks.layout_comparison, marks.LAYOUT_COMPARISON_SQL),
+    (marks.partition_append, marks.MARKS_PARTITION_APPEND_SQL),
     (marks.file_load, marks.MARKS_FILE_LOAD_SQL),
     (marks.validation_report, marks.MARKS_VALIDATION_REPORT_SQL),
     (marks.incremental_load, marks.MARKS_INCREMENTAL_LOAD_SQL),

@@ -39,3 +39,22 @@ def test_two_clear_segments(spark):
     from tally.operators.clusters import kmeans_segments
     out = kmeans_segments(df, "shopper_id", segments.FEATURES, 2, segments.ORDER).collect()
     assert {r.shopper_id: r.cluster for r in out} == {1: 0, 2: 0, 3: 0, 4: 1, 5: 1}
+
+
+def test_shopper_between_two_centres_goes_to_the_lower_number(spark):
+    """Income 50 is as far from the mean of the lower group as from the upper one's."""
+    # Shoppers made up for the test.
+    rows = [(1, 0.0), (2, 10.0), (3, 50.0), (4, 80.0), (5, 80.0)]
+    df = spark.createDataFrame(rows, "shopper_id bigint, income double")
+    from tally.operators.clusters import _nearest, _settled
+    number, distance = _nearest(["income"], [(20.0,), (80.0,)])
+    assert [r[0] for r in df.select(number).orderBy("shopper_id").collect()] == [0, 0, 0, 1, 1]
+    assert _settled(df, ["income"], [(5.0,), (95.0,)], [0]) == [(20.0,), (80.0,)]
+
+
+def test_fewer_distinct_rows_than_clusters(spark):
+    # Shoppers made up for the test: two places, one of them taken twice.
+    df = spark.createDataFrame([(1, 1.0), (2, 1.0), (3, 9.0)], "shopper_id bigint, income double")
+    from tally.operators.clusters import kmeans_segments
+    out = kmeans_segments(df, "shopper_id", ["income"], 3, ["income"]).collect()
+    assert {r.shopper_id: r.cluster for r in out} == {1: 0, 2: 0, 3: 1}
