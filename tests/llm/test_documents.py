@@ -119,6 +119,18 @@ def test_shared_passages_connect_documents(spark):
     assert [tuple(p) for p in got[first + 1].passages] == [(0, 59)]
 
 
+def test_runs_of_several_passages_are_divided():
+    import numpy as np
+    tokens = np.random.default_rng(4).integers(0, 2**63, 900).astype(np.uint64)
+    passage, second, rest = tokens[:56], tokens[100:156], tokens[200:]
+    other = np.concatenate((rest[:90], passage, rest[90:200]))
+    assert passages.similar_passages(np.concatenate((passage, passage)), other) == [(0, 55), (56, 111)]
+    apart = np.concatenate((passage, rest[:150], second))
+    assert passages.similar_passages(np.concatenate((rest[300:320], passage, second)), apart) == [(20, 75), (76, 131)]
+    begun = np.concatenate((passage[:35], rest[:99], passage))
+    assert passages.similar_passages(passage, begun) == [(0, 55)]
+
+
 def test_lines_are_counted_and_judged(spark):
     run = "alpha beta gamma delta epsilon zeta eta theta iota."
     texts = [*ODD, f"{run}\n{run}\n\n{run} more", "Home | News | Shop | About\n" * 5 + "A line of prose ends here."]
