@@ -119,6 +119,19 @@ def test_shared_passages_connect_documents(spark):
     assert [tuple(p) for p in got[first + 1].passages] == [(0, 59)]
 
 
+@pytest.mark.parametrize("most", [passages.MOST_TOKENS, 900])
+def test_passages_amid_common_text_connect_documents(spark, most):
+    """Each two texts share 20 words of their own beside 40 that all texts have."""
+    common = _words(30, 40, 5000)
+    texts = []
+    for k in range(40):
+        own = _words(100 + k // 2, 20, 5000)
+        texts.append(" ".join(_words(200 + k, 30, 5000) + common + own + _words(300 + k, 30, 5000)))
+    got = {r.doc_id: r for r in passages.find_shared_passages(_documents(spark, texts), most_tokens=most).collect()}
+    assert [got[k].component_id for k in range(40)] == [k // 2 * 2 for k in range(40)]
+    assert all([tuple(p) for p in got[k].passages] == [(30, 89)] for k in range(40))
+
+
 def test_runs_of_several_passages_are_divided():
     import numpy as np
     tokens = np.random.default_rng(4).integers(0, 2**63, 900).astype(np.uint64)
