@@ -5,7 +5,8 @@ gram inside it, so equal strings have equal anchors at equal distances.  The
 strings' starts are handled in ranges that share an anchor.  Ranges that occur
 nowhere else drop out, and equal ones count at once.  Ranges that agree only in
 their core go to one task, which sorts their suffixes: equal strings are
-neighbours in that order.
+neighbours in that order.  Where they are too many for a task, their strings are
+counted by hash instead, all over the cluster.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _REACH = LENGTH - _GRAM + 1
 #: Starts in a range at most; all strings of a full range have ``_CORE`` bytes in common.
 _RANGE = 85
 _CORE = LENGTH - _RANGE + 1
-#: Bytes whose suffixes are sorted together; ranges with one core are never divided.
+#: Bytes whose suffixes are sorted together; cores with more have their strings counted by hash.
 SORT_BYTES = 1 << 18
 #: List entries sent to all executors at once (under 100 bytes each); more are joined by shuffling.
 MOST_BROADCAST = 1_000_000
@@ -155,6 +156,23 @@ def _sort_cores(batches):
         yield flush()
 
 
+def _strings(batches):
+    """(content, start, hash) of each string of ``LENGTH`` bytes in each range."""
+    for batch in batches:
+        for first in range(0, len(batch), 1024):
+            some = batch.slice(first, 1024)
+            for at, data, offsets in spans.blocks(some.column("bytes")):
+                number = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
+                owner = np.repeat(np.arange(len(number)), number)
+                start = np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)
+                begin = offsets[owner] + start
+                hashes = spans.Sums(data).hashes(begin, begin + LENGTH).view(np.int64)
+                content = some.column("content").to_numpy()[at + owner]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(content), pa.array(start.astype(np.int32)), pa.array(hashes)], ["content", "first", "hash"]
+                )
+
+
 def _small(df: DataFrame, lists: str) -> DataFrame:
     """``df`` marked for sending to all executors if its column of lists has few enough entries."""
     entries = df.agg(F.sum(F.size(lists))).first()[0] or 0
@@ -177,13 +195,16 @@ def _merged(column: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))
 
 
-def remove_repeats(documents: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, text: str = "text", keep: list[str] | None = None, sort_bytes: int = SORT_BYTES
+) -> DataFrame:
     """``documents`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_bytes``.
 
     Every byte goes that lies in a string of 200 bytes that starts anywhere else too, in
     the same text or another one; strings are judged before anything is removed.
     The result's columns stand in place of columns of their names, and ``keep`` lists
-    the columns to return with them.  NULL counts as an empty text, and repeated
+    the columns to return with them.  Ranges with one core are sorted in one task up to
+    ``sort_bytes``.  NULL counts as an empty text, and repeated
     rows as copies of each other.
     """
     workspace = new_workspace(documents.sparkSession, "repeats")
@@ -203,15 +224,31 @@ def remove_repeats(documents: DataFrame, text: str = "text", keep: list[str] | N
     contents = shared.groupBy("core", "content").agg(
         F.count("*").alias("copies"), F.first("mixed").alias("mixed"), F.min(F.struct("row", "first", "number")).alias("at")
     )
-    wanted = contents.where("mixed").groupBy("at.row").agg(
-        F.collect_list(F.struct("core", "content", "copies", "at.first", "at.number")).alias("wanted")
-    )
-    cut = plain.join(_small(wanted, "wanted"), "row").dropDuplicates(["row"]).select("text", "wanted").mapInArrow(
-        _cut, "core bigint, content bigint, copies bigint, bytes binary"
-    )
-    partly = cut.repartition("core").sortWithinPartitions("core", "content").mapInArrow(
+    mixed = contents.where("mixed")
+    large = write_table(
+        mixed.groupBy("core").agg(F.sum(F.col("at.number") + LENGTH - 1).alias("size")).where(F.col("size") > sort_bytes),
+        f"{workspace}/large",
+    ).select("core")
+
+    def cut(ranges: DataFrame) -> DataFrame:
+        wanted = ranges.groupBy("at.row").agg(
+            F.collect_list(F.struct("core", "content", "copies", "at.first", "at.number")).alias("wanted")
+        )
+        return plain.join(_small(wanted, "wanted"), "row").dropDuplicates(["row"]).select("text", "wanted").mapInArrow(
+            _cut, "core bigint, content bigint, copies bigint, bytes binary"
+        )
+
+    partly = cut(mixed.join(large, "core", "left_anti")).repartition("core").sortWithinPartitions("core", "content").mapInArrow(
         _sort_cores, "content bigint, first int, number int"
-    ).select("content", F.col("first").alias("from"), F.col("number").alias("run"))
+    )
+    if not large.isEmpty():
+        strings = write_table(
+            cut(mixed.join(large, "core", "left_semi")).mapInArrow(_strings, "content bigint, first int, hash bigint"),
+            f"{workspace}/strings",
+        )
+        twice = strings.groupBy("hash").count().where("count > 1").select("hash")
+        partly = partly.unionByName(strings.join(twice, "hash").select("content", "first", F.lit(1).alias("number")))
+    partly = partly.select("content", F.col("first").alias("from"), F.col("number").alias("run"))
     once = contents.where("copies = 1").select("content")
     whole = contents.where("copies > 1").select("content", F.lit(0).alias("from"), F.lit(None).cast("int").alias("run"))
     repeated = whole.unionByName(partly.join(once, "content", "left_semi"))

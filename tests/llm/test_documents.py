@@ -39,7 +39,9 @@ def test_suffixes_are_sorted():
         assert suffix_order(text) == sorted(range(len(text) + 1), key=lambda i: text[i:])
 
 
-def test_repeated_strings_are_cut(spark):
+@pytest.mark.parametrize("most", [repeated_text.SORT_BYTES, 0])
+def test_repeated_strings_are_cut(spark, most):
+    """Also where too many ranges have one core for a single task."""
     long = " ".join(_words(1, 90))
     texts = [*ODD, long, long, "start " + long[7:260] + " é end " + "unlike" * 3, long[100:299], long[100:300] + "!", "ab" * 150]
     counts = Counter(t[i : i + 200] for x in texts for t in [(x or "").encode()] for i in range(len(t) - 199))
@@ -52,7 +54,7 @@ def test_repeated_strings_are_cut(spark):
                 gone[k : k + 200] = b"\1" * 200
         spans = sum(1 for k, _ in itertools.groupby(gone) if k)
         expected[i] = (len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone) if not g))
-    got = repeated_text.remove_repeats(_documents(spark, texts)).collect()
+    got = repeated_text.remove_repeats(_documents(spark, texts), sort_bytes=most).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in got} == expected
 
 
