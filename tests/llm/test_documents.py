@@ -134,6 +134,16 @@ def test_passages_amid_common_text_connect_documents(spark, most):
     assert all([tuple(p) for p in got[k].passages] == [(30, 89)] for k in range(40))
 
 
+def test_lone_pairs_of_edited_passages_are_found(spark):
+    """With one word of fifty changed, passages are just similar enough."""
+    texts = []
+    for k in range(200):
+        words = _words(1000 + k, 50, 50_000)
+        texts += [" ".join(words), " ".join([*words[:25], "changed", *words[26:]])]
+    got = passages.find_shared_passages(_documents(spark, texts))
+    assert got.where("n_links = 1 AND component_id = doc_id - doc_id % 2").count() == len(texts)
+
+
 def test_runs_of_several_passages_are_divided():
     import numpy as np
     tokens = np.random.default_rng(4).integers(0, 2**63, 900).astype(np.uint64)
