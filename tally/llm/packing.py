@@ -8,40 +8,22 @@ piece's length on.  When one more would be opened, the fullest is closed first.
 
 from __future__ import annotations
 
-import base64
-import os
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.tokens import default_ranks_path, encoder
 from tally.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 OPEN_SEQUENCES = 512
 END_TOKEN = 2
-RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: How the vocabulary's texts are split before byte pairs are merged.
-_WORDS = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
 #: Documents whose pieces are returned together.
 _GROUP = 512
 
 
-@cache
-def encoding(path: str):
-    """The byte-pair encoding whose ranks the file at ``path`` lists."""
-    import tiktoken
-
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
-
-
 class OpenSequences:
     """The open sequences of one task."""
 
@@ -97,7 +79,8 @@ def pack(
 
     A document is its text's tokens (none for NULL) and the end token; ``ids`` has
     a piece's tokens as little-endian 32-bit numbers.  Only a document longer than
-    a sequence is cut.  Each task fills sequences of its own, so nothing is shuffled.
+    a sequence is cut, however long it is.  Repeated rows are placed one by one.  Each
+    task fills sequences of its own, so nothing is shuffled.
     """
     kind = documents.schema[key].dataType.simpleString()
     schema = (
@@ -107,7 +90,7 @@ def pack(
     names = [key, "piece", "start", "length", "ids", "sequence_id", "offset"]
 
     def packed(batches):
-        encode = encoding(ranks_path).encode_to_numpy
+        encode = encoder(ranks_path, marks=True)
         context = TaskContext.get()
         sequences = OpenSequences(capacity, open_sequences, context.partitionId() << 40)
         end = np.array([end_token], "<u4")
@@ -116,7 +99,7 @@ def pack(
                 batch = whole.slice(first, _GROUP)
                 owners, rows = [], []
                 for owner, value in enumerate(batch.column(1)):
-                    ids = encode(value.as_py() or "", disallowed_special=())
+                    ids = encode(value.as_py() or "")
                     ids = np.concatenate((ids.astype("<u4"), end))
                     start = 0
                     for piece, length in enumerate(piece_lengths(len(ids), capacity)):
@@ -133,11 +116,6 @@ def pack(
     return documents.select(key, text).mapInArrow(packed, schema)
 
 
-def default_ranks_path() -> str:
-    """The vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-
-
 def packed_documents(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the packed sequences, with a checksum of its tokens."""
     pieces = pack(read_table(spark, folder, "documents"), ranks_path or default_ranks_path())
