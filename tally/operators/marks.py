@@ -44,3 +44,12 @@ def flag_top(averages: DataFrame, by: str, group: str = "department", score: str
     return averages.withColumn(
         "is_top", (F.row_number().over(w) == 1) & F.col(score).isNotNull()
     )
+
+
+def department_summary(df: DataFrame) -> DataFrame:
+    """Rows, distinct students and average marks of each exact department value."""
+    return df.groupBy("department").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("student_id").alias("students"),
+        F.avg("marks").alias("avg_marks"),
+    )

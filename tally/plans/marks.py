@@ -9,20 +9,22 @@ shared root when not given) and return what they stored, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tally.operators import marks as ops
 from tally.session import new_workspace
-from tally.sources import delimited, incremental
+from tally.sources import delimited, incremental, versions
 from tally.sources.partitioned import (
     partition_listing,
     read_partition,
     read_partitioned,
-    replace_partition,
     write_partitioned,
 )
+from tally.sources.scans import Scan, measure
 from tally.sources.tables import read_table, write_table
 
 PARTITION_COLUMN = "department"
@@ -93,16 +95,65 @@ def partition_overwrite(
 ) -> DataFrame:
     """Replace one department's partition with a cleaned reload.
 
-    Only that department's directory is written, so every other partition,
+    Readers find the old partition until the new one is complete.  Every other one,
     including near-identical values such as 'cse' or ' CSE', stays untouched.
     If no row survives the cleaning, the partition ends up empty.
     """
-    root = workspace or new_workspace(spark, "marks_partition_overwrite")
-    path = f"{root}/marks_by_department"
+    path = f"{workspace or new_workspace(spark, 'marks_partition_overwrite')}/marks_by_department"
     marks = _marks(spark, folder)
-    write_partitioned(marks.select(*PARTITIONED_COLUMNS), path, PARTITION_COLUMN)
-    replace_partition(cleaned_department(marks, department), path, PARTITION_COLUMN, department)
-    return read_partitioned(spark, path, PARTITIONED_SCHEMA)
+    versions.append_batch(marks, path, PARTITIONED_SCHEMA, "first load")
+    versions.replace_partitions(cleaned_department(marks, department), path, PARTITIONED_SCHEMA, [department])
+    return versions.read_current(spark, path, PARTITIONED_SCHEMA)
+
+
+def reload_recovery(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Replace departments of a stored table by their uploads, with a stop on the way.
+
+    The valid upload lines become the whole content of each department that they name.
+    A first reload is ended on purpose when its rows are written but not yet part of the
+    table; the same reload then runs twice more.  Returns each department's rows, students
+    and average as readers find them before and after the stop and after both reloads.
+    """
+    path = f"{workspace or new_workspace(spark, 'marks_reload')}/marks_by_department"
+    versions.append_batch(_marks(spark, folder), path, PARTITIONED_SCHEMA, "first load")
+    uploads = delimited.typed_rows(_classified(spark, folder), []).select(*PARTITIONED_COLUMNS)
+    steps = {
+        "before": lambda: None,
+        "stopped": lambda: versions.stage(uploads, path, PARTITION_COLUMN),
+        "done": lambda: versions.replace_partitions(uploads, path, PARTITIONED_SCHEMA),
+        "repeated": lambda: versions.replace_partitions(uploads, path, PARTITIONED_SCHEMA),
+    }
+    reports = []
+    for stage, step in steps.items():
+        step()
+        found = versions.read_current(spark, path, PARTITIONED_SCHEMA)
+        reports.append(ops.department_summary(found).select(F.lit(stage).alias("stage"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def scan_comparison(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """What two queries read from the flat and from the department-partitioned table, and how long they take.
+
+    'average' is every department's average; 'cse_above_90' the CSE rows above 90.
+    """
+    root = workspace or new_workspace(spark, "marks_scans")
+    marks = _marks(spark, folder)
+    by_department = f"{root}/marks_by_department"
+    write_partitioned(marks.select(*PARTITIONED_COLUMNS), by_department, PARTITION_COLUMN)
+    flat = write_table(marks, f"{root}/marks_flat")
+    tables = {
+        "flat": (flat, flat.where(F.col(PARTITION_COLUMN) == "CSE")),
+        "partitioned": (
+            read_partitioned(spark, by_department, PARTITIONED_SCHEMA),
+            read_partition(spark, by_department, PARTITIONED_SCHEMA, "CSE"),
+        ),
+    }
+    rows = []
+    for layout, (whole, cse) in tables.items():
+        rows.append(("average", layout, *measure(ops.department_average(whole))))
+        rows.append(("cse_above_90", layout, *measure(ops.above_threshold(cse, 90))))
+    kinds = ", ".join(f"{name} {'double' if name == 'seconds' else 'bigint'}" for name in Scan._fields)
+    return spark.createDataFrame(rows, f"query string, layout string, {kinds}")
 
 
 def department_students_above_threshold(
@@ -254,6 +305,17 @@ SELECT DISTINCT student_id, name, marks, semester, department FROM marks
 WHERE department = 'CSE' AND marks BETWEEN 0 AND 100
 """
 
+#: The columns of ``scan_comparison`` that don't depend on files and machines.
+SCAN_COMPARISON_SQL = """
+WITH averages AS (SELECT 'average' AS query, COUNT(*) AS result_rows FROM (SELECT DISTINCT department FROM marks)),
+above AS (SELECT 'cse_above_90' AS query, COUNT(*) AS result_rows FROM marks WHERE department = 'CSE' AND marks > 90),
+results AS (SELECT * FROM averages UNION ALL SELECT * FROM above),
+layouts AS (SELECT UNNEST(['flat', 'partitioned']) AS layout)
+SELECT query, layout, result_rows,
+       (SELECT COUNT(*) FROM marks WHERE query = 'average' OR layout = 'flat' OR department = 'CSE') AS rows_scanned
+FROM results, layouts
+"""
+
 LAYOUT_COMPARISON_SQL = """
 WITH a AS (SELECT department, AVG(marks) AS avg_marks FROM marks GROUP BY department),
 top AS (SELECT department FROM a WHERE avg_marks IS NOT NULL
@@ -307,6 +369,17 @@ SELECT department, CAST(SUM(old) AS BIGINT) AS old_rows, CAST(SUM(1 - old) AS BI
 FROM both_tables GROUP BY department"""
 )
 
+MARKS_RELOAD_RECOVERY_SQL = (
+    "WITH " + _PARSED_LINES + ", uploads AS (SELECT" + _TYPED_COLUMNS + """FROM classified WHERE outcome = 'valid'),
+old AS (SELECT student_id, marks, department FROM marks),
+new AS (SELECT * FROM old WHERE NOT EXISTS (SELECT 1 FROM uploads WHERE uploads.department IS NOT DISTINCT FROM old.department)
+        UNION ALL SELECT student_id, marks, department FROM uploads),
+stages AS (SELECT UNNEST(['before', 'stopped']) AS stage, * FROM old
+           UNION ALL SELECT UNNEST(['done', 'repeated']) AS stage, * FROM new)
+SELECT stage, department, COUNT(*) AS row_count, COUNT(DISTINCT student_id) AS students, AVG(marks) AS avg_marks
+FROM stages GROUP BY stage, department"""
+)
+
 MARKS_INCREMENTAL_LOAD_SQL = (
     "WITH " + _PARSED_LINES + "SELECT line_id, file_name," + _TYPED_COLUMNS
     + "FROM classified WHERE outcome = 'valid'"

@@ -5,7 +5,11 @@ goes to ``column=__HIVE_DEFAULT_PARTITION__`` and reads back as NULL.
 Reads always pass the schema, so values such as ``' CSE'`` or ``'007'``
 come back as the exact strings written rather than re-typed.
 
-An empty string, which would go to the NULL directory, is stored as a marker.
+An empty string, which would go to the NULL directory, is stored as a marker, and
+the marker stands before values that would read as NULL or as marked.
+
+Overwriting a folder in place loses rows if it stops midway; ``versions.py`` keeps
+partitioned tables that can be changed safely.
 
 Overwrites are dynamic: only the partitions present in the written rows
 are replaced, every other directory stays as it was.
@@ -23,9 +27,15 @@ EMPTY_PARTITION = "__EMPTY_STRING__"
 _ESCAPED = {*map(chr, range(1, 32)), *'"#%\'*/:=?\\{[]^', "\x7f"}
 
 
+def _marked(value: str) -> str:
+    """How a value is stored: one that would be taken for NULL or marked has the marker in front."""
+    apart = value in ("", DEFAULT_PARTITION) or value.startswith(EMPTY_PARTITION)
+    return EMPTY_PARTITION + value if apart else value
+
+
 def partition_folder(path: str, column: str, value: str | None) -> str:
     """The directory that holds the rows with ``value``."""
-    stored = DEFAULT_PARTITION if value is None else value or EMPTY_PARTITION
+    stored = DEFAULT_PARTITION if value is None else _marked(value)
     return f"{path}/{column}=" + "".join(f"%{ord(c):02X}" if c in _ESCAPED else c for c in stored)
 
 
@@ -42,7 +52,13 @@ def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "overwr
     data instead of the task count.
     """
     (
-        df.withColumn(column, F.when(F.col(column) == "", EMPTY_PARTITION).otherwise(F.col(column)))
+        df.withColumn(
+            column,
+            F.when(
+                F.col(column).isin("", DEFAULT_PARTITION) | F.startswith(F.col(column), F.lit(EMPTY_PARTITION)),
+                F.concat(F.lit(EMPTY_PARTITION), F.col(column)),
+            ).otherwise(F.col(column)),
+        )
         .hint("rebalance", column)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -51,27 +67,29 @@ def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "overwr
     )
 
 
-def replace_partition(df: DataFrame, path: str, column: str, value: str | None) -> None:
-    """Make ``df`` the whole content of one partition, also if it has no rows."""
-    df.drop(column).write.mode("overwrite").parquet(partition_folder(path, column, value))
+def _stored(spark: SparkSession, path: str, schema: StructType, folders: list[str] | None = None) -> DataFrame:
+    return spark.read.schema(schema).option("basePath", path).parquet(*(folders or [path]))
 
 
-def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+def read_partitioned(
+    spark: SparkSession, path: str, schema: StructType, folders: list[str] | None = None
+) -> DataFrame:
+    """Read a partitioned table with its declared schema (partition column last).
 
-
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned table with its declared schema (partition column last)."""
+    With ``folders``, only these folders below ``path`` are read.
+    """
     column = schema[-1].name
-    value = F.when(F.col(column) == EMPTY_PARTITION, "").otherwise(F.col(column))
-    return _stored(spark, path, schema).withColumn(column, value)
+    # a text with the marker in front stands for what follows it
+    value = F.when(
+        F.startswith(F.col(column), F.lit(EMPTY_PARTITION)), F.substr(F.col(column), F.lit(len(EMPTY_PARTITION) + 1))
+    ).otherwise(F.col(column))
+    return _stored(spark, path, schema, folders).withColumn(column, value)
 
 
 def read_partition(spark: SparkSession, path: str, schema: StructType, value: str) -> DataFrame:
     """The rows of one partition; no other directory is read."""
     column = schema[-1].name
-    rows = _stored(spark, path, schema).where(F.col(column) == F.lit(value or EMPTY_PARTITION))
-    return rows if value else rows.withColumn(column, F.lit(""))
+    return _stored(spark, path, schema).where(F.col(column) == F.lit(_marked(value))).withColumn(column, F.lit(value))
 
 
 def partition_listing(table: DataFrame, column: str) -> DataFrame:

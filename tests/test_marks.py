@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ CASES = [
     (marks.partition_overwrite, marks.MARKS_PARTITION_OVERWRITE_SQL),
     (marks.layout_comparison, marks.LAYOUT_COMPARISON_SQL),
     (marks.partition_append, marks.MARKS_PARTITION_APPEND_SQL),
+    (marks.reload_recovery, marks.MARKS_RELOAD_RECOVERY_SQL),
     (marks.file_load, marks.MARKS_FILE_LOAD_SQL),
     (marks.validation_report, marks.MARKS_VALIDATION_REPORT_SQL),
     (marks.incremental_load, marks.MARKS_INCREMENTAL_LOAD_SQL),
@@ -34,6 +37,21 @@ def test_partition_filter_reads_one_partition(spark, sf001):
     assert "(department#" in plan and "= CSE)" in plan
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_scans_read_what_the_layout_asks_for(spark, request, scratch, which):
+    folder = request.getfixturevalue(which)
+    report = marks.scan_comparison(spark, folder, f"{scratch}/scans")
+    expected = duckdb_frame(folder, marks.SCAN_COMPARISON_SQL)
+    assert_same_rows(report.select(*expected.columns), expected)
+    found = {(r.query, r.layout): r for r in report.collect()}
+    table = f"{scratch}/scans/marks_by_department"
+    for query, folders in (("average", "*"), ("cse_above_90", "department=CSE")):
+        stored = [p.stat().st_size for p in Path(table).glob(f"{folders}/*.parquet")]
+        row = found[query, "partitioned"]
+        assert (row.files_scanned, row.bytes_scanned) == (len(stored), sum(stored))
+        assert row.seconds > 0
+
+
 def test_threshold_filter_is_pushed_into_the_scan(spark, sf001):
     plan = marks.students_above_threshold(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(marks), GreaterThan(marks,90)]" in plan
