@@ -1,9 +1,10 @@
-"""K-means segmentation and inertia of cluster assignments.
+"""K-means segmentation for several numbers of clusters at once, and inertia of assignments.
 
-MLlib finds the centroids; plain aggregates then settle them: rows go to their
-nearest centroid, ties to the lower number, and centroids move to the mean of
-their rows until none moves.  Clusters are numbered by their centroids, so the
-numbers do not depend on how the search began.
+MLlib finds centroids in a sample; aggregates over all rows then settle them: rows go
+to their nearest centroid, ties to the lower number, and centroids move to the mean
+of their rows until none moves.  One pass over the rows serves every number of clusters.
+Clusters are numbered by their centroids, so the numbers do not depend on how the
+search began.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.operators.features import assemble
+from tally.session import reliable_checkpoint
 
 #: A centroid that moves less than this share of its own size stands still.
 STILL = 1e-12
+#: Rows in which centroids are looked for before all rows settle them.
+SAMPLE_ROWS = 10_000
 
 
 def _squares(features: list[str], center: tuple[float, ...]) -> Column:
@@ -31,55 +35,88 @@ def _nearest(features: list[str], centers: list[tuple[float, ...]]) -> tuple[Col
     return (F.array_position(distances, least) - 1).cast("int"), least
 
 
-def _settled(rows: DataFrame, features: list[str], centers: list[tuple], positions: list[int]) -> list[tuple]:
-    """Move centroids to the means of their rows until none moves.
+Centers = list[tuple[float, ...]]
 
-    Each move lowers the inertia, so this ends.  A centroid left without rows
-    restarts at the row farthest from its own centroid.
+
+def _in_order(centers, positions: list[int]) -> Centers:
+    return sorted(set(centers), key=lambda c: (tuple(c[p] for p in positions), c))
+
+
+def _moved(centers: Centers, found: list[dict], k: int, positions: list[int]) -> tuple[Centers, bool]:
+    """(centroids after one move, whether they have settled).
+
+    ``found`` has sums of rows for each combination of clusters that rows are in.
+    """
+    width, sums, far = len(centers[0]), {}, []
+    for row in found:
+        own = sums.setdefault(row[f"cluster_{k}"], [0] * (width + 1))
+        sums[row[f"cluster_{k}"]] = [a + row[c] for a, c in zip(own, ["rows", *(f"sum_{i}" for i in range(width))])]
+        far.append(row[f"far_{k}"])
+    means = {c: tuple(total / rows for total in totals) for c, (rows, *totals) in sums.items()}
+    if found and len(means) < k:
+        farthest = max(far)
+        if farthest["distance"] > 0:
+            return _in_order([*means.values(), tuple(farthest[1:])], positions), False
+        return _in_order(means.values(), positions), True
+    still = all(
+        abs(a - b) <= STILL * max(1.0, abs(a)) for i, c in enumerate(centers) for a, b in zip(c, means.get(i, c))
+    )
+    return (centers, True) if still else (_in_order(means.values(), positions), False)
+
+
+def settled(rows: DataFrame, features: list[str], centers: dict[int, Centers], positions: list[int]) -> dict[int, Centers]:
+    """Move the centroids of every ``k`` to the means of their rows until none moves.
+
+    Rows are grouped by the clusters that they are in for each ``k`` that still moves,
+    so a round takes one aggregate of a few rows, however many ``k`` there are.  Each move
+    lowers the inertia, so this ends.  Centroids left without rows restart, one in a round,
+    at the row farthest from its own centroid.
     """
-    while True:
-        centers = sorted(set(centers), key=lambda c: (tuple(c[p] for p in positions), c))
-        cluster, distance = _nearest(features, centers)
-        found = rows.groupBy(cluster.alias("cluster")).agg(
-            *[F.avg(f).alias(f"mean_{i}") for i, f in enumerate(features)],
-            F.max(F.struct(distance.alias("distance"), *[F.col(f).cast("double").alias(f"at_{i}") for i, f in enumerate(features)])).alias("far"),
+    centers = {k: _in_order(c, positions) for k, c in centers.items()}
+    moving = set(centers)
+    at = [F.col(f).cast("double").alias(f"at_{i}") for i, f in enumerate(features)]
+    while moving:
+        near = {k: _nearest(features, centers[k]) for k in moving}
+        found = rows.groupBy(*[cluster.alias(f"cluster_{k}") for k, (cluster, _) in near.items()]).agg(
+            F.count(F.lit(1)).alias("rows"),
+            *[F.sum(F.col(f).cast("double")).alias(f"sum_{i}") for i, f in enumerate(features)],
+            *[F.max(F.struct(d.alias("distance"), *at)).alias(f"far_{k}") for k, (_, d) in near.items()],
         ).collect()
-        moved = {r["cluster"]: tuple(r[f"mean_{i}"] for i in range(len(features))) for r in found}
-        if found and len(moved) < len(centers):
-            far = max(r["far"] for r in found)
-            if far["distance"] > 0:
-                centers = [*moved.values(), tuple(far[1:])]
-                continue
-            return sorted(moved.values(), key=lambda c: (tuple(c[p] for p in positions), c))
-        if all(abs(a - b) <= STILL * max(1.0, abs(a)) for i, c in enumerate(centers) for a, b in zip(c, moved.get(i, c))):
-            return centers
-        centers = list(moved.values())
+        for k in sorted(moving):
+            centers[k], done = _moved(centers[k], found, k, positions)
+            if done:
+                moving.remove(k)
+    return centers
 
 
 def kmeans_segments(
     df: DataFrame,
     key: str,
     features: list[str],
-    k: int,
+    ks: tuple[int, ...],
     order_by: list[str],
     seed: int = 42,
-    max_iter: int = 300,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
-    """(key, features, cluster) for every row with all features present.
+    """(k, key, features, cluster) for every ``k`` and row with all features present.
 
-    Clusters are numbered from 0 by ascending centroid values of ``order_by``.
-    ``max_iter`` bounds MLlib's search only; what it leaves unsettled is settled
-    afterwards.  Rows are dealt out and sorted by their key first, so a second fit
-    to the same table starts from the same rows.  Fewer than ``k`` distinct rows
-    give as many clusters as there are.
+    Clusters are numbered from 0 by ascending centroid values of ``order_by``.  The
+    search begins with ``sample_rows`` rows, chosen by a hash of their key, so that a
+    second fit to the same table begins alike; what it finds is settled over all rows.
+    Fewer than ``k`` distinct rows give as many clusters as there are.
     """
-    rows = df.select(key, *features).dropna(subset=features)
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = assemble(rows.repartition(tasks, key).sortWithinPartitions(key, *features), features)
-    found = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0).fit(dealt).clusterCenters()
+    rows = reliable_checkpoint(df.select(key, *features).dropna(subset=features))
+    sample = rows.orderBy(F.xxhash64(F.lit(seed), key), key, *features).limit(sample_rows).toPandas()
+    if sample.empty:
+        return rows.select(F.lit(0).alias("k"), "*", F.lit(0).alias("cluster"))
+    dealt = assemble(df.sparkSession.createDataFrame(sample, rows.schema).coalesce(1), features).cache()
+    found = {k: KMeans(k=k, seed=seed).fit(dealt).clusterCenters() for k in ks}
+    dealt.unpersist()
     positions = [features.index(c) for c in order_by]
-    centers = _settled(rows, features, [tuple(map(float, c)) for c in found], positions)
-    return rows.withColumn("cluster", _nearest(features, centers)[0])
+    centers = {k: [tuple(map(float, c)) for c in found[k]] for k in ks}
+    clusters = settled(rows, features, centers, positions)
+    each = [F.struct(F.lit(k).alias("k"), _nearest(features, c)[0].alias("cluster")) for k, c in clusters.items()]
+    return rows.withColumn("of", F.explode(F.array(*each))).select("of.k", key, *features, "of.cluster")
 
 
 def inertia(assigned: DataFrame, group: list[str], cluster: str, features: list[str]) -> DataFrame:

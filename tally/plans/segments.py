@@ -3,8 +3,6 @@ of given cluster labels on embedding vectors."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +18,7 @@ SEED = 42
 
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
     shoppers = read_table(spark, folder, "shoppers").where(F.col("income").isNotNull())
-    per_k = [
-        kmeans_segments(shoppers, KEY, FEATURES, k, ORDER, SEED).withColumn("k", F.lit(k))
-        for k in KS
-    ]
-    return reduce(DataFrame.unionByName, per_k)
+    return kmeans_segments(shoppers, KEY, FEATURES, KS, ORDER, SEED)
 
 
 def shopper_segments(spark: SparkSession, folder: str) -> DataFrame:

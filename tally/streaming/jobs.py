@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tally.functions.split import is_test
 from tally.operators.features import term_vectors
 from tally.operators.loans import unique_customers
+from tally.operators.similarity import item_sets
 from tally.plans.text import spam_model
 from tally.session import new_workspace, reliable_checkpoint
 from tally.sources.tables import read_table
-from tally.streaming.versioned import compact, file_stream, latest, run_versioned, stored_model
+from tally.streaming.versioned import append_stream, compact, file_stream, latest, run_versioned, stored_model
 
 
 def department_average(
@@ -87,19 +88,14 @@ def user_song_sets(
 ) -> DataFrame:
     """Each user's distinct song set, kept current as listen events arrive.
 
-    No watermark: late events still count.  ``collect_set`` in the state
-    absorbs repeated and re-delivered events.
+    The state has an entry for each user and song, so a user who plays very much is
+    spread over all tasks, and each batch only adds the pairs that are new to a table.
+    No watermark: late events still count, and repeated ones never add anything.
     """
     root = workspace or new_workspace(spark, "listens_stream")
-    sets = file_stream(spark, folder, "listens", max_files).groupBy("user_id").agg(
-        F.collect_set("song_id").alias("song_set")
-    ).select("user_id", F.sort_array("song_set").alias("songs"))
-    run_versioned(sets, f"{root}/running", f"{root}/checkpoint")
-    compact(spark, f"{root}/running", ["user_id"], ["songs"])
-    current = latest(spark, f"{root}/running", ["user_id"], ["songs"])
-    if current is None:
-        return spark.createDataFrame([], "user_id bigint, n_songs int, songs array<bigint>")
-    return current.select("user_id", F.size("songs").alias("n_songs"), "songs")
+    plays = file_stream(spark, folder, "listens", max_files).select("user_id", "song_id")
+    pairs = append_stream(plays.dropDuplicates(["user_id", "song_id"]), f"{root}/pairs", f"{root}/checkpoint")
+    return item_sets(pairs, "user_id", "song_id", "songs").select("user_id", "n_songs", "songs")
 
 
 def spam_labels(
@@ -116,11 +112,4 @@ def spam_labels(
     messages = file_stream(spark, folder, "spam_messages", max_files)
     arriving = messages.where(F.col("label").isNull() | is_test("msg_id")).select("msg_id", "text")
     labelled = model.transform(term_vectors(arriving, "text")).select("msg_id", "predicted")
-    (
-        labelled.writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{root}/labels")
-        .awaitTermination()
-    )
-    return spark.read.schema("msg_id bigint, predicted string").parquet(f"{root}/labels").distinct()
+    return append_stream(labelled, f"{root}/labels", f"{root}/checkpoint").distinct()

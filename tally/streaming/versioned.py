@@ -57,6 +57,21 @@ def run_versioned(stream: DataFrame, table: str, checkpoint: str) -> StreamingQu
     return query
 
 
+def append_stream(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Add the rows of ``stream`` to ``table`` until all available input is processed, and read it.
+
+    The table keeps a log of its batches, so one that is replayed after a stop counts once.
+    """
+    (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(table)
+        .awaitTermination()
+    )
+    return stream.sparkSession.read.schema(stream.schema).parquet(table)
+
+
 def _snapshots(table: str) -> str:
     """Where complete snapshots are listed: (upto, path), one file for each."""
     return f"{table}_snapshots"
