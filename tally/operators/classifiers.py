@@ -2,7 +2,8 @@
 
 The caller names the table, its key and its target column; every other column is
 a feature.  Strings are categories, with one bucket for NULL and unseen values,
-and numbers are taken as they are.  A hash of the key decides which rows are held
+and numbers are taken as they are.  Where a column has very many different strings,
+they are put in an order by the target instead, and each gets a number of its own.  A hash of the key decides which rows are held
 out, and everything that learns from data sees the training rows only.
 """
 
@@ -17,15 +18,18 @@ from pyspark.sql import functions as F
 
 from tally.functions.split import is_test
 from tally.operators.features import category_frequencies, term_vectors
+from tally.operators.numbering import numbered
 
 SEED = 42
 #: Thresholds tried for a number; a category column needs one for each of its values.
 MIN_BINS = 128
 #: A floor on leaf size keeps the trees from overfitting small leaves.
 MIN_LEAF_ROWS = 10
-#: The most frequent values of a string column that are categories of their own.  Others
-#: share the bucket of unseen values, which bounds what the trees count for each node.
-MOST_CATEGORIES = 1000
+#: Different strings of a column that are categories.  The trees count rows for each
+#: category and node, so a column with more becomes one of numbers.
+MOST_CATEGORIES = 100
+#: Rows that a value's share of the target is mixed with, so that rare values stay in the middle.
+PRIOR_ROWS = 5
 
 
 def tree(**settings) -> DecisionTreeClassifier:
@@ -59,18 +63,41 @@ def labelled_rows(table: DataFrame, key: str, target: str) -> tuple[DataFrame, l
     return rows.dropna(subset=["label", *numbers]), categories, numbers
 
 
-def _category_model(train: DataFrame, categories: list[str]) -> StringIndexerModel:
-    common = category_frequencies(train, categories).where(
-        F.col("value").isNotNull() & (F.col("value_index") < MOST_CATEGORIES)
-    )
+def _category_model(found: DataFrame, categories: list[str]) -> StringIndexerModel:
     labels = {c: [] for c in categories}
-    for row in common.orderBy("column_name", "value_index").collect():
+    known = found.where(F.col("value").isNotNull() & F.col("column_name").isin(categories))
+    for row in known.orderBy("column_name", "value_index").collect():
         labels[row["column_name"]].append(row["value"])
     return StringIndexerModel.from_arrays_of_labels(
         list(labels.values()), categories, [f"{c}_index" for c in categories], handleInvalid="keep"
     )
 
 
+def ordered_values(train: DataFrame, columns: list[str], label: str) -> DataFrame:
+    """(column_name, value, code): every value of string columns with a number of its own.
+
+    Values are put in the order of their mean ``label``, so a tree can part those with
+    high from those with low ones at a single threshold.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    overall = train.agg(F.avg(label)).first()[0] or 0.0
+    mean = (F.sum(label) + overall * PRIOR_ROWS) / (F.count(label) + PRIOR_ROWS)
+    values = train.select(label, F.inline(pairs)).where(F.col("value").isNotNull())
+    found = values.groupBy("column_name", "value").agg(mean.alias("mean"))
+    order = [F.col(c).asc() for c in ("column_name", "mean", "value")]
+    return numbered(found, order, "code").select("column_name", "value", "code")
+
+
+def _with_codes(rows: DataFrame, codes: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with the code of each column's value; NULL and unseen values share -1."""
+    for column in columns:
+        own = codes.where(F.col("column_name") == column).select(
+            F.col("value").alias(column), F.col("code").cast("double").alias(f"{column}_code")
+        )
+        rows = rows.join(own, column, "left").fillna(-1.0, [f"{column}_code"])
+    return rows
+
+
 def _label_model(train: DataFrame) -> StringIndexerModel:
     return StringIndexer(inputCol="label", outputCol="label_index").fit(train)
 
@@ -92,15 +119,23 @@ def held_out_scores(table: DataFrame, key: str, target: str, classifiers: dict[s
     Test rows with a label that training lacks are scored as well.
     """
     rows, categories, numbers = labelled_rows(table, key, target)
-    bins, inputs = MIN_BINS, list(numbers)
+    train, bins, inputs = rows.where(~F.col("is_test")), MIN_BINS, list(numbers)
+    labels = _label_model(train)
     if categories:
-        indexer = _category_model(rows.where(~F.col("is_test")), categories)
-        bins = max(bins, *[len(values) + 1 for values in indexer.labelsArray])
-        rows, inputs = indexer.transform(rows), [f"{c}_index" for c in categories] + inputs
+        found = category_frequencies(train, categories)
+        # the index of a column's NULL row is the number of its values
+        sizes = {r["column_name"]: r["value_index"] for r in found.where("value IS NULL").collect()}
+        many = [c for c in categories if sizes[c] > MOST_CATEGORIES]
+        few = [c for c in categories if c not in many]
+        if many:
+            rows = _with_codes(rows, ordered_values(labels.transform(train), many, "label_index"), many)
+        if few:
+            indexer = _category_model(found, few)
+            bins = max(bins, *[len(values) + 1 for values in indexer.labelsArray])
+            rows = indexer.transform(rows)
+        inputs = [f"{c}_index" for c in few] + [f"{c}_code" for c in many] + inputs
     rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-    train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
-    labels = _label_model(train)
-    train = labels.transform(train)
+    train, test = labels.transform(rows.where(~F.col("is_test"))), rows.where(F.col("is_test"))
     return {
         name: _scores(c.copy({c.labelCol: "label_index", c.maxBins: bins}).fit(train), test, labels.labels)
         for name, c in classifiers.items()

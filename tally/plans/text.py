@@ -12,11 +12,10 @@ each fold during cross-validation.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IDF, IndexToString, StringIndexer
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.feature import IDF, IndexToString, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,8 @@ from tally.functions.vectors import vector_entries
 from tally.operators import metrics
 from tally.operators.classifiers import held_out_text_scores
 from tally.operators.features import index_frequencies, term_vectors
-from tally.session import new_workspace
+from tally.operators.tuning import Tuned, cross_validated
+from tally.session import new_workspace, reliable_checkpoint
 from tally.sources.tables import read_table, write_table
 
 BUCKETS = 1000
@@ -121,36 +121,28 @@ def document_languages(spark: SparkSession, folder: str, workspace: str | None =
     return classify_text(read_table(spark, folder, "documents"), "doc_id", "text", "lang", workspace)
 
 
-def _spam_search(spark: SparkSession, folder: str):
+def _spam_search(spark: SparkSession, folder: str) -> tuple[DataFrame, StringIndexerModel, Tuned]:
+    """(all labelled messages, numbers of the labels, the tuned classifier)."""
     docs = _labelled_docs(_messages(spark, folder), "msg_id", "text", "label")
-    train = docs.where(~F.col("is_test")).withColumn("fold", fold_of(F.col("msg_id"), FOLDS))
+    train = docs.where(~F.col("is_test"))
     labels = _label_model(train, "label")
     if len(labels.labels) != 2:
         raise ValueError(f"a linear SVM needs two classes, found {labels.labels}")
+    fold = fold_of(F.col("msg_id"), FOLDS).alias("fold")
+    # stored, so that texts are cut into tokens once and not for each model
+    stored = reliable_checkpoint(labels.transform(train).select("tf", "label_index", fold))
     svm = LinearSVC(featuresCol="features", labelCol="label_index")
-    estimator = Pipeline(stages=[IDF(inputCol="tf", outputCol="features"), svm])
-    grid = ParamGridBuilder().addGrid(svm.regParam, REG_PARAMS).build()
     evaluator = MulticlassClassificationEvaluator(
         labelCol="label_index", predictionCol="prediction", metricName="f1"
     )
-    search = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        foldCol="fold",
-        numFolds=FOLDS,
-        parallelism=len(REG_PARAMS),
-        seed=SEED,
-    )
-    indexed_train = labels.transform(train)
-    return docs, labels, search.fit(indexed_train), grid, svm
+    return docs, labels, cross_validated(stored, svm, svm.regParam, REG_PARAMS, evaluator, "tf", "fold", FOLDS)
 
 
 def spam_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The tuned spam model: from term vectors to ``predicted``, 'spam' or 'ham'."""
-    _, labels, cv_model, _, _ = _spam_search(spark, folder)
+    _, labels, tuned = _spam_search(spark, folder)
     named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    return PipelineModel(stages=[cv_model.bestModel, named])
+    return PipelineModel(stages=[tuned.model, named])
 
 
 def grid_report(avg_metrics: list[float], values: list[float]) -> list[tuple[float, float, bool]]:
@@ -161,11 +153,9 @@ def grid_report(avg_metrics: list[float], values: list[float]) -> list[tuple[flo
 
 def cv_grid_report(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated weighted F1 per regularization value, with the winner marked."""
-    _, _, cv_model, grid, svm = _spam_search(spark, folder)
-    values = [m[svm.regParam] for m in grid]
+    tuned = _spam_search(spark, folder)[2]
     return spark.createDataFrame(
-        grid_report(list(cv_model.avgMetrics), values),
-        "reg_param double, mean_f1 double, is_best boolean",
+        grid_report(tuned.metrics, REG_PARAMS), "reg_param double, mean_f1 double, is_best boolean"
     )
 
 
@@ -177,18 +167,16 @@ def spam_tuned_svm(spark: SparkSession, folder: str, workspace: str | None = Non
     ``workspace``.
     """
     root = workspace or new_workspace(spark, "spam_tuned_svm")
-    docs, labels, cv_model, grid, svm = _spam_search(spark, folder)
-    values = [m[svm.regParam] for m in grid]
+    docs, labels, tuned = _spam_search(spark, folder)
     write_table(
         spark.createDataFrame(
-            grid_report(list(cv_model.avgMetrics), values),
-            "reg_param double, mean_f1 double, is_best boolean",
+            grid_report(tuned.metrics, REG_PARAMS), "reg_param double, mean_f1 double, is_best boolean"
         ),
         f"{root}/grid",
     )
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
     scored = write_table(
-        to_label.transform(cv_model.transform(docs.where(F.col("is_test")))).select(
+        to_label.transform(tuned.model.transform(docs.where(F.col("is_test")))).select(
             "msg_id", "label", "predicted"
         ),
         f"{root}/test_predictions",

@@ -4,7 +4,8 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tally.operators.classifiers import forest, held_out_scores, held_out_text_scores
+from tally.functions.split import is_test
+from tally.operators.classifiers import forest, held_out_scores, held_out_text_scores, ordered_values, tree
 from tally.operators.numbering import numbered
 from tally.plans import bank, classify
 from tally.streaming import jobs as streams
@@ -47,6 +48,23 @@ def test_text_label_that_training_lacks_stays(spark):
     assert all(a == b for k, (a, b) in got.items() if k != first)
 
 
+def test_a_column_of_very_many_values_loses_none(spark):
+    """Each of 5,000 parts decides the outcome of its few rows."""
+    # Deliveries made up for the test: parts with an odd number come late.
+    rows = spark.range(25_000).select(
+        "id", F.concat(F.lit("part "), F.col("id") % 5000).alias("part"),
+        F.when(F.col("id") % 3 == 0, "air").otherwise("sea").alias("way"),
+        F.when(F.col("id") % 2 == 1, "late").otherwise("in time").alias("outcome"),
+    )
+    codes = ordered_values(rows.withColumn("late", (F.col("outcome") == "late").cast("double")), ["part"], "late")
+    assert codes.select("code").distinct().count() == codes.select("value").distinct().count() == 5000
+    out = held_out_scores(rows, "id", "outcome", {"t": tree()})["t"]
+    # a threshold is tried for every fortieth part
+    assert _accuracy(out) > 0.98
+    unseen = rows.withColumn("part", F.when(is_test("id") & (F.col("id") < 5000), F.concat("part", F.lit(" new"))).otherwise(F.col("part")))
+    assert held_out_scores(unseen, "id", "outcome", {"t": tree()})["t"].count() == out.count()
+
+
 def test_every_table_beats_its_most_frequent_label(spark, sf001):
     out = classify.classify_tables(spark, sf001)
     for name, margin in (("heart_exams", 0.05), ("bank_calls", -0.01), ("houses", 0.05)):

@@ -2,10 +2,11 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.ml.feature import StopWordsRemover, Tokenizer
+from pyspark.ml.feature import IDF, StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
 
 from tally.functions.text import STOP_WORDS, tokens
+from tally.operators.tuning import fold_weights
 from tally.plans import text
 from tests.helpers import assert_matches_sql
 
@@ -97,6 +98,15 @@ def test_hashed_counts_and_tf_idf_brute_force(spark, sf001):
         assert weights[key] == pytest.approx(count * math.log((n_docs + 1) / (df[key[1]] + 1)))
 
 
+def test_fold_weights_are_those_fitted_in_each_fold(spark, sf001):
+    docs = text.term_vectors(spark.read.parquet(f"{sf001}/spam_messages.parquet").where("text IS NOT NULL"), "text")
+    docs = docs.withColumn("fold", (F.col("msg_id") % 3).cast("int"))
+    without, overall = fold_weights(docs, "tf", "fold", 4)
+    for fold, weights in enumerate([*without, overall]):
+        fitted = IDF(inputCol="tf", outputCol="x").fit(docs.where(F.col("fold") != fold)).idf.toArray()
+        assert weights == pytest.approx(fitted)
+
+
 def test_grid_report_first_best_wins():
     rows = text.grid_report([0.9, 0.95, 0.95], [0.01, 0.1, 1.0])
     assert [r[2] for r in rows] == [False, True, False]
