@@ -5,15 +5,18 @@ gram inside it, so equal strings have equal anchors at equal distances.  The
 strings' starts are handled in ranges that share an anchor.  Ranges that occur
 nowhere else drop out, and equal ones count at once.  Ranges that agree only in
 their core go to one task, which sorts their suffixes: equal strings are
-neighbours in that order.  Where they are too many for a task, their strings are
-counted by hash instead, all over the cluster.
+neighbours in that order.  There, one mark stands for the bytes of the core.  Where
+ranges are too many for a task, their strings are counted by hash instead, all over
+the cluster.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.llm import spans
@@ -28,18 +31,25 @@ _REACH = LENGTH - _GRAM + 1
 #: Starts in a range at most; all strings of a full range have ``_CORE`` bytes in common.
 _RANGE = 85
 _CORE = LENGTH - _RANGE + 1
-#: Bytes whose suffixes are sorted together; cores with more have their strings counted by hash.
-SORT_BYTES = 1 << 18
+#: Bytes of one core whose suffixes are sorted in one task, which takes some seconds;
+#: cores with more have their strings counted by hash.
+SORT_BYTES = 1 << 20
+#: Bytes of smaller cores that are sorted together.
+_TOGETHER = 1 << 18
+#: Bytes sorted by a task, about.
+_TASK_BYTES = 1 << 21
+#: Stands for a core; no text has this byte in UTF-8.
+_MARK = b"\xff"
 #: List entries sent to all executors at once (under 100 bytes each); more are joined by shuffling.
 MOST_BROADCAST = 1_000_000
 
 
 def _ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text, first start, number, core hash, content hash) of all ranges of starts."""
+    """(text, first start, number, bytes before the core, core hash, content hash) of all ranges of starts."""
     none = np.zeros(0, np.int64)
     size = len(data) - LENGTH + 1
     if size <= 0:
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     sums = spans.Sums(data)
     at = np.arange(len(data) - _GRAM + 1)
     marks = sums.hashes(at, at + _GRAM) & np.uint64(0xFFFFFFFF00000000) | at.astype(np.uint64)
@@ -64,23 +74,24 @@ def _ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     first, number = first[kept], number[kept]
     last_possible = anchor[first] - part[first] * _RANGE
     core = sums.hashes(last_possible, last_possible + _CORE) + part[first].astype(np.uint64)
-    content = sums.hashes(first, first + number + LENGTH - 1) + (last_possible - first).astype(np.uint64)
-    return text[first], first - offsets[text[first]], number, core.view(np.int64), content.view(np.int64)
+    lead = last_possible - first
+    content = sums.hashes(first, first + number + LENGTH - 1) + lead.astype(np.uint64)
+    return text[first], first - offsets[text[first]], number, lead, core.view(np.int64), content.view(np.int64)
 
 
 def _find_ranges(batches):
     for batch in batches:
         rows = batch.column(0).to_numpy()
         for at, data, offsets in spans.blocks(batch.column(1)):
-            text, first, number, core, content = _ranges(data, offsets)
+            text, first, number, lead, core, content = _ranges(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (rows[at + text], first, number.astype(np.int32), core, content)],
-                ["row", "first", "number", "core", "content"],
+                [pa.array(x) for x in (rows[at + text], first, number.astype(np.int32), lead.astype(np.int32), core, content)],
+                ["row", "first", "number", "lead", "core", "content"],
             )
 
 
 def _cut(batches):
-    """The bytes of the ranges that each text is asked for."""
+    """The bytes of the ranges that each text is asked for, with a mark for the core."""
     for batch in batches:
         out: dict[str, list] = {"core": [], "content": [], "copies": [], "bytes": []}
         for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist()):
@@ -89,29 +100,30 @@ def _cut(batches):
                 out["core"].append(w["core"])
                 out["content"].append(w["content"])
                 out["copies"].append(w["copies"])
-                out["bytes"].append(data[w["first"] : w["first"] + w["number"] + LENGTH - 1])
+                core, end = w["first"] + w["lead"], w["first"] + w["number"] + LENGTH - 1
+                out["bytes"].append(data[w["first"] : core] + _MARK + data[core + _CORE : end])
         yield pa.RecordBatch.from_pydict(out, schema=_CUT)
 
 
 _CUT = pa.schema([("core", pa.int64()), ("content", pa.int64()), ("copies", pa.int64()), ("bytes", pa.binary())])
 
 
-def repeated_starts(pieces: list[bytes]) -> list[tuple[int, int]]:
-    """(piece, start) of each string of ``LENGTH`` bytes that starts twice or more in the pieces."""
+def repeated_starts(pieces: list[bytes], length: int) -> list[tuple[int, int]]:
+    """(piece, start) of each string of ``length`` bytes that starts twice or more in the pieces."""
     text = b"\0".join(pieces)
     owner, begin = [], 0
     valid = bytearray(len(text) + 1)
     begins = []
     for piece in pieces:
         begins.append(begin)
-        number = max(len(piece) - LENGTH + 1, 0)
+        number = max(len(piece) - length + 1, 0)
         valid[begin : begin + number] = b"\1" * number
         begin += len(piece) + 1
     found, last, last_listed = [], -1, False
     for start in suffix_order(text):
         if not valid[start]:
             continue
-        if last >= 0 and text[start : start + LENGTH] == text[last : last + LENGTH]:
+        if last >= 0 and text[start : start + length] == text[last : last + length]:
             if not last_listed:
                 found.append(last)
             found.append(start)
@@ -131,7 +143,9 @@ def _sort_cores(batches):
 
     def flush():
         starts: dict[int, list[int]] = {}
-        for piece, start in repeated_starts([row[3] for row in held]):
+        numbers = {core: i.to_bytes(2) for i, core in enumerate(dict.fromkeys(row[0] for row in held))}
+        pieces = [row[3].replace(_MARK, _MARK + numbers[row[0]]) for row in held]
+        for piece, start in repeated_starts(pieces, _RANGE + 2):
             starts.setdefault(piece, []).append(start)
         out: dict[str, list] = {"content": [], "first": [], "number": []}
         for piece, found in starts.items():
@@ -147,7 +161,7 @@ def _sort_cores(batches):
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if held and size >= SORT_BYTES and row[0] != held[-1][0]:
+            if held and size >= _TOGETHER and row[0] != held[-1][0]:
                 yield flush()
                 held, size = [], 0
             held.append(row)
@@ -157,19 +171,20 @@ def _sort_cores(batches):
 
 
 def _strings(batches):
-    """(content, start, hash) of each string of ``LENGTH`` bytes in each range."""
+    """(core, content, start, hash) of each string of ``LENGTH`` bytes in each range."""
     for batch in batches:
         for first in range(0, len(batch), 1024):
             some = batch.slice(first, 1024)
             for at, data, offsets in spans.blocks(some.column("bytes")):
-                number = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
+                number = np.maximum(np.diff(offsets) - _RANGE + 1, 0)
                 owner = np.repeat(np.arange(len(number)), number)
                 start = np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)
                 begin = offsets[owner] + start
-                hashes = spans.Sums(data).hashes(begin, begin + LENGTH).view(np.int64)
-                content = some.column("content").to_numpy()[at + owner]
+                hashes = spans.Sums(data).hashes(begin, begin + _RANGE).view(np.int64)
+                own = (some.column(c).to_numpy()[at + owner] for c in ("core", "content"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(content), pa.array(start.astype(np.int32)), pa.array(hashes)], ["content", "first", "hash"]
+                    [*map(pa.array, own), pa.array(start.astype(np.int32)), pa.array(hashes)],
+                    ["core", "content", "first", "hash"],
                 )
 
 
@@ -207,13 +222,14 @@ def remove_repeats(
     ``sort_bytes``.  NULL counts as an empty text, and repeated
     rows as copies of each other.
     """
-    workspace = new_workspace(documents.sparkSession, "repeats")
+    spark = documents.sparkSession
+    workspace = new_workspace(spark, "repeats")
     row = free_name(documents, "row")
     texts = documents.withColumn(row, F.xxhash64(F.sha1(F.coalesce(named(text), F.lit("")).cast("binary"))))
     # texts that are equal throughout share their ranges, and are cut alike
     plain = texts.select(F.col(row).alias("row"), named(text).alias("text")).where(F.octet_length("text") >= LENGTH)
     ranges = write_table(
-        plain.mapInArrow(_find_ranges, "row bigint, first bigint, number int, core bigint, content bigint"),
+        plain.mapInArrow(_find_ranges, "row bigint, first bigint, number int, lead int, core bigint, content bigint"),
         f"{workspace}/ranges",
     )
     cores = ranges.groupBy("core").agg(
@@ -222,32 +238,38 @@ def remove_repeats(
     shared = write_table(ranges.join(cores, "core"), f"{workspace}/shared")
 
     contents = shared.groupBy("core", "content").agg(
-        F.count("*").alias("copies"), F.first("mixed").alias("mixed"), F.min(F.struct("row", "first", "number")).alias("at")
+        F.count("*").alias("copies"), F.first("mixed").alias("mixed"), F.min(F.struct("row", "first", "number", "lead")).alias("at")
     )
     mixed = contents.where("mixed")
-    large = write_table(
-        mixed.groupBy("core").agg(F.sum(F.col("at.number") + LENGTH - 1).alias("size")).where(F.col("size") > sort_bytes),
-        f"{workspace}/large",
-    ).select("core")
+    sizes = write_table(mixed.groupBy("core").agg(F.sum(F.col("at.number") + _RANGE).alias("size")), f"{workspace}/sizes")
+    large = sizes.where(F.col("size") > sort_bytes).select("core")
+    sorted_bytes = sizes.where(F.col("size") <= sort_bytes).agg(F.sum("size")).first()[0] or 0
+    # sorting takes microseconds a byte, so tasks are counted by that and not by what they read
+    tasks = max(math.ceil(sorted_bytes / _TASK_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def cut(ranges: DataFrame) -> DataFrame:
         wanted = ranges.groupBy("at.row").agg(
-            F.collect_list(F.struct("core", "content", "copies", "at.first", "at.number")).alias("wanted")
+            F.collect_list(F.struct("core", "content", "copies", "at.first", "at.number", "at.lead")).alias("wanted")
         )
         return plain.join(_small(wanted, "wanted"), "row").dropDuplicates(["row"]).select("text", "wanted").mapInArrow(
             _cut, "core bigint, content bigint, copies bigint, bytes binary"
         )
 
-    partly = cut(mixed.join(large, "core", "left_anti")).repartition("core").sortWithinPartitions("core", "content").mapInArrow(
+    partly = cut(mixed.join(large, "core", "left_anti")).repartition(tasks, "core").sortWithinPartitions("core", "content").mapInArrow(
         _sort_cores, "content bigint, first int, number int"
     )
     if not large.isEmpty():
-        strings = write_table(
-            cut(mixed.join(large, "core", "left_semi")).mapInArrow(_strings, "content bigint, first int, hash bigint"),
-            f"{workspace}/strings",
+        strings = cut(mixed.join(large, "core", "left_semi")).mapInArrow(
+            _strings, "core bigint, content bigint, first int, hash bigint"
+        )
+        alike = F.count(F.lit(1)).over(Window.partitionBy("core", "hash"))
+        twice = strings.withColumn("alike", alike).where("alike > 1").select("content", "first")
+        # starts that follow each other make a run: their distance to their rank is the same
+        rank = F.row_number().over(Window.partitionBy("content").orderBy("first"))
+        runs = twice.withColumn("apart", F.col("first") - rank).groupBy("content", "apart")
+        partly = partly.unionByName(
+            runs.agg(F.min("first").alias("first"), F.count(F.lit(1)).cast("int").alias("number")).drop("apart")
         )
-        twice = strings.groupBy("hash").count().where("count > 1").select("hash")
-        partly = partly.unionByName(strings.join(twice, "hash").select("content", "first", F.lit(1).alias("number")))
     partly = partly.select("content", F.col("first").alias("from"), F.col("number").alias("run"))
     once = contents.where("copies = 1").select("content")
     whole = contents.where("copies > 1").select("content", F.lit(0).alias("from"), F.lit(None).cast("int").alias("run"))

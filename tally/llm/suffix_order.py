@@ -36,17 +36,19 @@ def suffix_order(text: bytes) -> list[int]:
             before[i] = j
             if j >= 0:
                 pointers[j] = pointers.get(j, 0) + 1
-        for number in sorted(set(pointers.values()), reverse=True):
+        by_number: dict[int, list[int]] = {}
+        for j, number in pointers.items():
+            by_number.setdefault(number, []).append(j)
+        for number in sorted(by_number, reverse=True):
             moved: dict[int, int] = {}
-            for j, count in pointers.items():
-                if count == number:
-                    old = group[j]
-                    if old not in moved:
-                        new = moved[old] = len(members)
-                        members.append([])
-                        below.append(old)
-                        above.append(above[old])
-                    members[moved[old]].append(j)
+            for j in by_number[number]:
+                old = group[j]
+                if old not in moved:
+                    new = moved[old] = len(members)
+                    members.append([])
+                    below.append(old)
+                    above.append(above[old])
+                members[moved[old]].append(j)
             for old, new in moved.items():
                 below[above[old]] = new
                 above[old] = new

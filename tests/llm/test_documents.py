@@ -43,7 +43,8 @@ def test_suffixes_are_sorted():
 def test_repeated_strings_are_cut(spark, most):
     """Also where too many ranges have one core for a single task."""
     long = " ".join(_words(1, 90))
-    texts = [*ODD, long, long, "start " + long[7:260] + " é end " + "unlike" * 3, long[100:299], long[100:300] + "!", "ab" * 150]
+    texts = [*ODD, long, long, "start " + long[7:260] + " é end " + "unlike" * 3, long[100:299], long[100:300] + "!", "ab" * 150,
+             *(f"{i} é" + long[40 + i : 330 - 3 * i] + f" {i * i}" for i in range(12))]
     counts = Counter(t[i : i + 200] for x in texts for t in [(x or "").encode()] for i in range(len(t) - 199))
     expected = {}
     for i, text in enumerate(texts):
