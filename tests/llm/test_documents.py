@@ -192,6 +192,7 @@ def test_packed_tokens_are_whole(spark, ranks_path):
     tokenizers = pytest.importorskip("tokenizers")
     exact = tokenizers.Tokenizer.from_file(os.path.join(os.path.dirname(ranks_path), "byte_bpe_50k.json"))
     texts = [t for t in ODD if t is None or len(t) < 99] + [" ".join(_words(k, 100 + 90 * k)) for k in range(12)]
+    texts += ["a <|endoftext|> b<|endoftext|>", " " * 1_000_000, "x" + "\n" * 70_000 + " y" + "\u3000" * 60_000 + "<|endoftext|>z" + " " * 60_000 + "é"]
     rows = packing.pack(_documents(spark, texts), ranks_path, capacity=256, open_sequences=3).collect()
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
