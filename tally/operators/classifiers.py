@@ -9,7 +9,10 @@ out, and everything that learns from data sees the training rows only.
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import IDF, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -45,15 +48,20 @@ def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def feature_names(table: DataFrame, key: str, target: str) -> dict[str, str]:
+    """The name that each feature column has among the rows of ``labelled_rows``."""
+    kinds = {f.name: f.dataType.simpleString() for f in table.schema.fields if f.name not in (key, target)}
+    return {name: f"{'category' if kind == 'string' else 'number'}_{i}" for i, (name, kind) in enumerate(kinds.items())}
+
+
 def labelled_rows(table: DataFrame, key: str, target: str) -> tuple[DataFrame, list[str], list[str]]:
     """(rows, categories, numbers): the key, the label as text, ``is_test`` and one column a feature.
 
     Rows that repeat whole count once; rows without a target or a number are left out.
     """
-    kinds = {f.name: f.dataType.simpleString() for f in table.schema.fields if f.name not in (key, target)}
-    names = {name: f"{'category' if kind == 'string' else 'number'}_{i}" for i, (name, kind) in enumerate(kinds.items())}
-    categories = [new for name, new in names.items() if kinds[name] == "string"]
-    numbers = [new for name, new in names.items() if kinds[name] != "string"]
+    names = feature_names(table, key, target)
+    categories = [new for new in names.values() if new.startswith("category")]
+    numbers = [new for new in names.values() if new not in categories]
     rows = table.distinct().select(
         _quoted(key).alias("row_key"),
         _quoted(target).cast("string").alias("label"),
@@ -112,15 +120,30 @@ def _scores(model, rows: DataFrame, labels: list[str]) -> DataFrame:
     )
 
 
-def held_out_scores(table: DataFrame, key: str, target: str, classifiers: dict[str, Estimator]) -> dict[str, DataFrame]:
-    """Fit tree classifiers to a table's training rows and score its held-out rows.
+class Prepared(NamedTuple):
+    """A labelled table made ready for tree classifiers, with all that was learned from its training rows."""
 
-    Returns, for each classifier, (row_key, label, predicted, chances) of each test row.
-    Test rows with a label that training lacks are scored as well.
-    """
+    rows: DataFrame
+    #: Adds ``features`` to rows like these.
+    encode: Callable[[DataFrame], DataFrame]
+    labels: StringIndexerModel
+    bins: int
+
+    def fit(self, classifier: Estimator) -> Model:
+        train = self.labels.transform(self.encode(self.rows.where(~F.col("is_test"))))
+        return classifier.copy({classifier.labelCol: "label_index", classifier.maxBins: self.bins}).fit(train)
+
+    def score(self, model: Model, rows: DataFrame) -> DataFrame:
+        """(row_key, label, predicted, chances) of each row."""
+        return _scores(model, self.encode(rows), self.labels.labels)
+
+
+def prepared(table: DataFrame, key: str, target: str) -> Prepared:
+    """The rows of ``labelled_rows`` and their encoding, learned from the training rows."""
     rows, categories, numbers = labelled_rows(table, key, target)
     train, bins, inputs = rows.where(~F.col("is_test")), MIN_BINS, list(numbers)
     labels = _label_model(train)
+    few, many, indexer, codes = [], [], None, None
     if categories:
         found = category_frequencies(train, categories)
         # the index of a column's NULL row is the number of its values
@@ -128,18 +151,29 @@ def held_out_scores(table: DataFrame, key: str, target: str, classifiers: dict[s
         many = [c for c in categories if sizes[c] > MOST_CATEGORIES]
         few = [c for c in categories if c not in many]
         if many:
-            rows = _with_codes(rows, ordered_values(labels.transform(train), many, "label_index"), many)
+            codes = ordered_values(labels.transform(train), many, "label_index")
         if few:
             indexer = _category_model(found, few)
             bins = max(bins, *[len(values) + 1 for values in indexer.labelsArray])
-            rows = indexer.transform(rows)
         inputs = [f"{c}_index" for c in few] + [f"{c}_code" for c in many] + inputs
-    rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-    train, test = labels.transform(rows.where(~F.col("is_test"))), rows.where(F.col("is_test"))
-    return {
-        name: _scores(c.copy({c.labelCol: "label_index", c.maxBins: bins}).fit(train), test, labels.labels)
-        for name, c in classifiers.items()
-    }
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+
+    def encode(rows: DataFrame) -> DataFrame:
+        rows = _with_codes(rows, codes, many)
+        return assembler.transform(indexer.transform(rows) if indexer else rows)
+
+    return Prepared(rows, encode, labels, bins)
+
+
+def held_out_scores(table: DataFrame, key: str, target: str, classifiers: dict[str, Estimator]) -> dict[str, DataFrame]:
+    """Fit tree classifiers to a table's training rows and score its held-out rows.
+
+    Returns, for each classifier, (row_key, label, predicted, chances) of each test row.
+    Test rows with a label that training lacks are scored as well.
+    """
+    ready = prepared(table, key, target)
+    test = ready.rows.where(F.col("is_test"))
+    return {name: ready.score(ready.fit(classifier), test) for name, classifier in classifiers.items()}
 
 
 def held_out_text_scores(table: DataFrame, key: str, text: str, target: str) -> DataFrame:

@@ -189,11 +189,15 @@ def delayed_customers_per_city(customers: DataFrame, payments: DataFrame) -> Dat
     )
 
 
-def _month(date: Column) -> Column:
-    """'YYYY-MM' of a calendar date written YYYY-MM-DD or DD/MM/YYYY, else NULL."""
+def _calendar_date(date: Column) -> Column:
+    """A calendar date written YYYY-MM-DD or DD/MM/YYYY as YYYY-MM-DD, else NULL."""
     iso = F.regexp_replace(date, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")
     real = iso.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & iso.try_cast("date").isNotNull()
-    return F.when(real, F.substring(iso, 1, 7))
+    return F.when(real, iso)
+
+
+def _month(date: Column) -> Column:
+    return F.substring(_calendar_date(date), 1, 7)
 
 
 def performance_by_month(customers: DataFrame, payments: DataFrame) -> DataFrame:
@@ -295,3 +299,35 @@ def data_quality(customers: DataFrame, payments: DataFrame) -> DataFrame:
         return df.select(_as_rows({n: F.col(n) for n in df.columns}))
 
     return rows(customer_checks).unionByName(rows(payment_checks))
+
+
+def payment_histories(customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """What is known of each customer before the latest payment, and whether that came ``delayed``.
+
+    Payments count if they have a date and the status 'OnTime' or 'Delayed'.  Customers
+    who paid on one date only are left out.  A history has an entry for each date.
+    """
+    dated = payments.withColumn("date", _calendar_date(F.col("payment_date")).cast("date")).where(
+        F.col("date").isNotNull() & F.col("payment_status").isin(ON_TIME, DELAYED)
+    )
+    days = dated.groupBy(KEY, "date").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("payment_status") == DELAYED).alias("delayed"),
+        F.coalesce(F.sum("amount_paid"), F.lit(0.0)).alias("paid"),
+    )
+    known = days.groupBy(KEY).agg(F.array_sort(F.collect_list(F.struct("date", "payments", "delayed", "paid"))).alias("days"))
+    known = known.where(F.size("days") > 1).select(
+        KEY, (F.element_at("days", -1)["delayed"] > 0).alias("delayed"), F.slice("days", 1, F.size("days") - 1).alias("days")
+    )
+    total = lambda field: F.aggregate("days", F.lit(0.0), lambda sum_, day: sum_ + day[field])
+    loan = F.coalesce(F.col("loan_amount"), F.lit(-1.0))
+    return unique_customers(customers).join(known, KEY).select(
+        KEY, "delayed", "city",
+        loan.alias("loan"),
+        F.size("days").alias("earlier_dates"),
+        (total("delayed") / total("payments")).alias("delayed_share"),
+        (F.element_at("days", -1)["delayed"] > 0).cast("int").alias("delayed_last"),
+        total("paid").alias("paid"),
+        F.when(loan > 0, total("paid") / loan).otherwise(F.lit(-1.0)).alias("paid_share"),
+        F.date_diff(F.element_at("days", -1)["date"], F.element_at("days", 1)["date"]).alias("span"),
+    )

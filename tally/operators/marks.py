@@ -53,3 +53,31 @@ def department_summary(df: DataFrame) -> DataFrame:
         F.count_distinct("student_id").alias("students"),
         F.avg("marks").alias("avg_marks"),
     )
+
+
+def student_progress(marks: DataFrame) -> DataFrame:
+    """Each student's semesters with the change of marks, the average so far and the place in the department.
+
+    Places are taken from counts of each mark, so a department of very many students
+    is never sorted in one task.  Rows that repeat whole count once.
+    """
+    rows = marks.select("student_id", "semester", "name", "department", "marks").distinct()
+    group, value = ["semester", "department"], F.col("marks")
+    counts = rows.groupBy(*group, "marks").agg(F.count("marks").alias("n"))
+    in_group = Window.partitionBy(*group)
+    higher = F.sum("n").over(in_group.orderBy(value.desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1))
+    places = counts.select(
+        F.struct(*group, "marks").alias("of"),
+        F.when(value.isNotNull(), F.coalesce(higher, F.lit(0)) + 1).alias("place"),
+        F.sum("n").over(in_group).alias("rivals"),
+    )
+    by_semester = Window.partitionBy("student_id").orderBy("semester")
+    before = by_semester.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = by_semester.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    followed = rows.withColumns(
+        {
+            "change": value.cast("bigint") - F.last("marks", ignorenulls=True).over(before),
+            "average_so_far": F.avg("marks").over(so_far),
+        }
+    )
+    return followed.join(places, F.struct(*group, "marks").eqNullSafe(F.col("of"))).drop("of")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import metrics
 from tally.operators.classifiers import forest, held_out_scores
+from tally.operators.importance import column_importance
 from tally.session import new_workspace
 from tally.sources.tables import read_table, write_table
 
@@ -40,3 +41,14 @@ def classify_tables(spark: SparkSession, folder: str, workspace: str | None = No
         for name, (key, target) in LABELLED.items()
     ]
     return reduce(DataFrame.unionByName, found)
+
+
+def outcome_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the predicted 'yes' of heart exams and bank calls rests on each of their columns."""
+    found = [
+        column_importance(read_table(spark, folder, name), *LABELLED[name], "yes", forest()).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name in ("heart_exams", "bank_calls")
+    ]
+    return reduce(DataFrame.unionByName, found)

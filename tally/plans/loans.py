@@ -11,8 +11,10 @@ tables; the tests run them in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tally.operators import loans
+from tally.operators import loans, metrics
+from tally.operators.classifiers import forest, held_out_scores
 from tally.session import new_workspace
 from tally.sources.catalog import register_table
 from tally.sources.delimited import read_delimited
@@ -62,6 +64,23 @@ def performance_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return loans.performance_by_month(*_inputs(spark, folder))
 
 
+def delay_forecast(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """The chance that held-out customers' latest payment comes delayed, from what came before it.
+
+    A forest learns from the other customers.  Its accuracy and weighted F1 are stored
+    under ``workspace``.
+    """
+    root = workspace or new_workspace(spark, "delay_forecast")
+    histories = loans.payment_histories(*_inputs(spark, folder))
+    scores = held_out_scores(histories, loans.KEY, "delayed", {"forest": forest()})["forest"]
+    scored = write_table(
+        scores.withColumn("probability", F.coalesce(F.element_at("chances", "true"), F.lit(0.0))).drop("chances"),
+        f"{root}/test_predictions",
+    )
+    write_table(metrics.overall(metrics.confusion(scored, "label", "predicted"), "label", "predicted"), f"{root}/metrics")
+    return scored.select(F.col("row_key").alias(loans.KEY), F.col("label").cast("boolean").alias("delayed"), "probability")
+
+
 def load_text_tables(spark: SparkSession, customers: str, payments: str, workspace: str | None = None) -> str:
     """Load headerless customer and payment files into typed tables of a new database.
 

@@ -175,6 +175,11 @@ def department_students_above_threshold(
     return ops.above_threshold(rows, threshold).select("student_id", "name", "marks", "semester")
 
 
+def student_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Every student's marks through the semesters: change, average so far and place in the department."""
+    return ops.student_progress(_marks(spark, folder))
+
+
 def layout_comparison(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
     """Department averages and the top department on the flat and the partitioned layout."""
     root = workspace or new_workspace(spark, "marks_layouts")
@@ -305,6 +310,18 @@ SELECT DISTINCT student_id, name, marks, semester, department FROM marks
 WHERE department = 'CSE' AND marks BETWEEN 0 AND 100
 """
 
+STUDENT_PROGRESS_SQL = """
+WITH m AS (SELECT DISTINCT student_id, semester, name, department, marks FROM marks)
+SELECT student_id, semester, name, department, marks,
+       CAST(marks AS BIGINT) - LAST_VALUE(marks IGNORE NULLS) OVER (
+         PARTITION BY student_id ORDER BY semester ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS change,
+       AVG(marks) OVER (PARTITION BY student_id ORDER BY semester) AS average_so_far,
+       CASE WHEN marks IS NOT NULL THEN
+         RANK() OVER (PARTITION BY semester, department ORDER BY marks DESC NULLS LAST) END AS place,
+       COUNT(marks) OVER (PARTITION BY semester, department) AS rivals
+FROM m
+"""
+
 #: The columns of ``scan_comparison`` that don't depend on files and machines.
 SCAN_COMPARISON_SQL = """
 WITH averages AS (SELECT 'average' AS query, COUNT(*) AS result_rows FROM (SELECT DISTINCT department FROM marks)),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.split import is_test
 from tally.operators.classifiers import forest, held_out_scores, held_out_text_scores, ordered_values, tree
+from tally.operators.importance import column_importance
 from tally.operators.numbering import numbered
 from tally.plans import bank, classify
 from tally.streaming import jobs as streams
@@ -73,6 +74,22 @@ def test_every_table_beats_its_most_frequent_label(spark, sf001):
         assert _accuracy(part) >= most / part.count() + margin
 
 
+def test_drivers_of_a_known_outcome(spark):
+    """Only 'heat' decides; 'plant' has one value and 'shift' is noise."""
+    # Machines made up for the test.
+    rows = spark.range(1500).select(
+        "id", (F.col("id") * 7 % 50).alias("heat"), F.lit("north").alias("plant"),
+        F.when(F.col("id") % 3 == 0, "day").otherwise("night").alias("shift"),
+        F.when(F.col("id") * 7 % 50 > 30, "yes").otherwise("no").alias("fails"),
+    )
+    found = {r.column_name: r for r in column_importance(rows, "id", "fails", "yes", forest(numTrees=5)).collect()}
+    assert found["heat"].place == 1 and found["heat"].base_quality > 0.99 and found["heat"].importance > 0.3
+    assert found["plant"].importance == 0 and abs(found["shift"].importance) < 0.05
+    assert sorted(r.place for r in found.values()) == [1, 2, 3]
+    none = column_importance(rows.where("fails = 'no' OR id = 1"), "id", "fails", "yes", forest(numTrees=2)).collect()
+    assert all(r.importance is None for r in none) and len(none) == 3
+
+
 def test_call_priority_laws(spark, sf001):
     calls = bank.call_priority(spark, sf001).orderBy("priority").toPandas()
     assert list(calls.priority) == list(range(1, len(calls) + 1))

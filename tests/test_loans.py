@@ -99,3 +99,31 @@ def test_text_files_load_as_they_were_written(spark, scratch):
     database = loans.load_text_tables(spark, f"{scratch}/people", f"{scratch}/paid")
     for name, rows in (("customers", people), ("payments", paid)):
         assert sorted(map(str, spark.table(f"{database}.{name}").collect())) == sorted(map(str, rows.collect()))
+
+
+def test_delays_are_told_from_what_came_before(spark, sf001):
+    """The latest payment's status changes no held-out customer's chance, and chances tell delays apart."""
+    found = loans.delay_forecast(spark, sf001).toPandas()
+    late, in_time = found[found.delayed].probability, found[~found.delayed].probability
+    pairs = [(a > b) + (a == b) / 2 for a in late for b in in_time]
+    assert len(found) > 300 and sum(pairs) / len(pairs) > 0.52
+    assert found.customer_id.is_unique and found.probability.between(0, 1).all()
+
+
+def test_payment_histories(spark):
+    # Loans made up for the test: two payments on the latest date, a bad date, one date only.
+    customers = spark.createDataFrame(
+        [(1, "A", "X", 100.0), (2, "B", "Y", None), (3, "C", None, 50.0)],
+        "customer_id bigint, name string, city string, loan_amount double",
+    )
+    payments = spark.createDataFrame(
+        [(1, "01/02/2025", 30.0, "Delayed"), (1, "2025-01-02", 20.0, "OnTime"), (1, "2025-03-01", 5.0, "OnTime"),
+         (1, "2025-03-01", 5.0, "Delayed"), (1, "2025-02-30", 5.0, "OnTime"), (1, "2025-04-01", 5.0, "late"),
+         (2, "2025-01-02", 20.0, "OnTime"), (3, "2025-01-02", None, "Delayed"), (3, "2025-01-03", 1.0, "OnTime")],
+        "customer_id bigint, payment_date string, amount_paid double, payment_status string",
+    )
+    rows = {r.customer_id: r for r in ops.payment_histories(customers, payments).collect()}
+    assert set(rows) == {1, 3}
+    one = rows[1]
+    assert (one.delayed, one.earlier_dates, one.delayed_share, one.delayed_last, one.paid, one.span) == (True, 2, 0.5, 1, 50.0, 30)
+    assert (rows[3].delayed, rows[3].delayed_share, rows[3].paid) == (False, 1.0, 0.0)

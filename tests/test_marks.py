@@ -17,6 +17,7 @@ CASES = [
     (marks.partition_overwrite, marks.MARKS_PARTITION_OVERWRITE_SQL),
     (marks.layout_comparison, marks.LAYOUT_COMPARISON_SQL),
     (marks.partition_append, marks.MARKS_PARTITION_APPEND_SQL),
+    (marks.student_progress, marks.STUDENT_PROGRESS_SQL),
     (marks.reload_recovery, marks.MARKS_RELOAD_RECOVERY_SQL),
     (marks.file_load, marks.MARKS_FILE_LOAD_SQL),
     (marks.validation_report, marks.MARKS_VALIDATION_REPORT_SQL),
