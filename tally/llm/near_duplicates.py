@@ -103,11 +103,13 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def _joined(groups: np.ndarray, sets: list[np.ndarray], tried: np.ndarray, percent: int) -> np.ndarray:
+def _joined(
+    groups: np.ndarray, sets: list[np.ndarray], tried: np.ndarray, percent: int, among: bool = True
+) -> np.ndarray:
     """``groups`` with those merged that a similar pair links.
 
-    Compares every set that ``tried`` marks with all earlier ones and all that it
-    doesn't mark, but for pairs that are in one group already.  Sets that had many
+    Compares every set that ``tried`` marks with all that it doesn't mark and, with
+    ``among``, with each other, but for pairs that are in one group already.  Sets that had many
     links are compared first, so that most others need a single comparison.
     """
     groups = groups.copy()
@@ -121,7 +123,7 @@ def _joined(groups: np.ndarray, sets: list[np.ndarray], tried: np.ndarray, perce
                 links[j] += 1
                 low, high = sorted((groups[i], groups[j]))
                 groups[groups == high] = low
-        done[i] = True
+        done[i] = among
     return groups
 
 
@@ -207,35 +209,58 @@ def link_documents(
     )
 
 
-def _joined_parts(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Merges groups across the parts of divided candidate groups.
+def parts_to_compare(members: DataFrame) -> DataFrame:
+    """``members`` dealt to tasks (component, one, other) that compare two parts of a candidate group.
 
-    All members of a candidate group's largest group are linked already.  The
-    others are copied to every part and compared with what it holds.
+    All members of a candidate group's largest group are linked already.  The others are
+    ``tried`` against each other part, once for any two; parts without any aren't sent
+    anywhere on their own account, and no task gets more than two parts.
     """
-    members = members.dropDuplicates(["set_id"]).join(groups, "set_id").where("parts > 1")
     totals = members.groupBy("component", "group").count()
     largest = totals.groupBy("component").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
-    members = members.join(largest, "component")
-    copied = members.where(F.col("group") != F.col("largest")).withColumn(
-        "part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    ).withColumn("tried", F.lit(True))
-    rows = members.where(F.col("group") == F.col("largest")).withColumn("tried", F.lit(False)).unionByName(copied)
-
-    def across(table: pa.Table) -> pa.Table:
-        ids, numbers = np.unique(table.column("group").to_numpy(), return_inverse=True)
-        tried = table.column("tried").to_numpy(zero_copy_only=False)
-        merged = _joined(numbers, _sets_of(table), tried, percent)
-        pairs = np.unique(np.stack((ids[numbers], ids[merged])), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
-
-    links = rows.select("component", "part", "group", "tried", "shingles").groupBy("component", "part").applyInArrow(
-        across, "a bigint, b bigint"
+    members = members.join(largest, "component").withColumn("apart", F.col("group") != F.col("largest"))
+    others = F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)
+    tried = members.where("apart").withColumn("one", F.col("part")).withColumn("other", F.explode(others))
+    having = members.where("apart").select("component", F.col("part").alias("one")).distinct()
+    held = members.withColumn("other", F.col("part")).join(having, "component").where("NOT apart OR one < other")
+    return tried.where("one != other").withColumn("tried", F.lit(True)).unionByName(
+        held.where("one != other").withColumn("tried", F.lit(False))
     )
-    merged = components(links)
-    return groups.join(merged.withColumnRenamed("node", "group"), "group", "left").select(
-        "set_id", F.coalesce("component", "group").alias("group")
+
+
+def _joined_parts(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Merges groups across the parts of divided candidate groups.
+
+    One set of each part's largest group stands for it first, which links most members
+    of a group of near copies.  What is left is compared part by part.
+    """
+    members = members.dropDuplicates(["set_id"]).join(groups, "set_id").where("parts > 1")
+
+    def links(rows: DataFrame, among: bool) -> DataFrame:
+        def across(table: pa.Table) -> pa.Table:
+            ids, numbers = np.unique(table.column("group").to_numpy(), return_inverse=True)
+            tried = table.column("tried").to_numpy(zero_copy_only=False)
+            merged = _joined(numbers, _sets_of(table), tried, percent, among)
+            pairs = np.unique(np.stack((ids[numbers], ids[merged])), axis=1)
+            return pa.table({"a": pairs[0], "b": pairs[1]})
+
+        rows = rows.select("component", "one", "other", "group", "tried", "shingles")
+        return reliable_checkpoint(
+            rows.groupBy("component", "one", "other").applyInArrow(across, "a bigint, b bigint").where("a != b")
+        )
+
+    def merged(rows: DataFrame, found: DataFrame) -> DataFrame:
+        into = components(found).select(F.col("node").alias("group"), F.col("component").alias("into"))
+        return rows.join(into, "group", "left").withColumn("group", F.coalesce("into", "group")).drop("into")
+
+    own = members.groupBy("component", "part", "group").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id"))
+    leaders = own.groupBy("component", "part").agg(F.max_by("set_id", F.struct("n", "group")).alias("set_id"))
+    together = members.join(leaders.select("set_id"), "set_id").select(
+        "*", F.lit(0).alias("one"), F.lit(0).alias("other"), F.lit(True).alias("tried")
     )
+    first = links(together, True)
+    rest = links(parts_to_compare(merged(members, first)), False)
+    return merged(groups, first.unionByName(rest)).select("set_id", "group")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

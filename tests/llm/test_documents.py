@@ -111,6 +111,23 @@ def test_near_duplicates_equal_brute_force(spark, most):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, least))}
 
 
+def test_parts_meet_in_pairs(spark):
+    """Of ten parts, only what isn't in the largest group is sent to the others."""
+    rows = [(i, 1, i % 10, 10, 0 if i > 4 else i + 1) for i in range(200)]
+    members = spark.createDataFrame(rows, "set_id bigint, component bigint, part bigint, parts bigint, group bigint")
+    sent = near_duplicates.parts_to_compare(members).collect()
+    tasks = defaultdict(list)
+    for r in sent:
+        tasks[r.one, r.other].append(r)
+    assert all({r.part for r in own} <= set(task) for task, own in tasks.items())
+    met = Counter(
+        tuple(sorted((t.set_id, h.set_id))) for own in tasks.values() for t in own for h in own if t.tried and not h.tried
+    )
+    # each of the five that are left meets all of the other parts, once
+    assert met == Counter((a, b) for a in range(5) for b in range(a + 1, 200) if a % 10 != b % 10)
+    assert near_duplicates.parts_to_compare(members.withColumn("group", F.lit(1))).count() == 0
+
+
 def test_shared_passages_connect_documents(spark):
     passage = _words(8, 60, 5000)
     edited = passage[:30] + ["changed"] + passage[31:]
