@@ -5,8 +5,7 @@ from __future__ import annotations
 import time
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 class Scan(NamedTuple):
@@ -45,8 +44,8 @@ def measure(query: DataFrame) -> Scan:
     """
     files = files_read(query)
     stored = query.sparkSession.read.parquet(*files).count() if files else 0
-    counted = Observation()
     start = time.perf_counter()
-    query.observe(counted, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    query.write.format("noop").mode("overwrite").save()
     seconds = time.perf_counter() - start
-    return Scan(counted.get["rows"], stored, len(files), sum(files.values()), seconds)
+    # counted by itself: once a session has observed a query, forests trained in it can't be sent to tasks
+    return Scan(query.count(), stored, len(files), sum(files.values()), seconds)
