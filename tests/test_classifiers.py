@@ -74,6 +74,15 @@ def test_every_table_beats_its_most_frequent_label(spark, sf001):
         assert _accuracy(part) >= most / part.count() + margin
 
 
+def test_forests_work_after_a_query_was_measured(spark):
+    """Both run in one session, where an observed query would keep models from being sent to tasks."""
+    from tally.sources.scans import measure
+    # Numbers made up for the test.
+    rows = spark.range(400).select("id", (F.col("id") % 10).alias("n"), (F.col("id") % 10 > 4).alias("high"))
+    assert measure(rows).result_rows == 400
+    assert _accuracy(held_out_scores(rows, "id", "high", {"f": forest(numTrees=3)})["f"]) == 1
+
+
 def test_drivers_of_a_known_outcome(spark):
     """Only 'heat' decides; 'plant' has one value and 'shift' is noise."""
     # Machines made up for the test.
