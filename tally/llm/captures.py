@@ -116,20 +116,46 @@ def _field(header: Column, name: str) -> Column:
     return F.nullif(F.trim(F.regexp_extract(header, rf"(?im)^{name}:([^\r\n]*)", 1)), F.lit(""))
 
 
+_LENGTH = re.compile(rb"^content-length:\s*(\d+)", re.IGNORECASE | re.MULTILINE)
+
+
+def _stated_size(record: bytes) -> int:
+    """The bytes of header and block that a record should have; 0 if it doesn't say."""
+    body = record.find(b"\r\n\r\n") + 4
+    length = _LENGTH.search(record, 0, body)
+    return body + int(length[1]) if length else 0
+
+
+def _joined_records(batches):
+    """Whole records from (value, file) rows that hold the parts between version lines, in their order.
+
+    Only one record is held at a time.
+    """
+    parts: list[bytes] = []
+    missing, current = 0, None
+    for batch in batches:
+        for value, file in zip(batch.column("value"), batch.column("file")):
+            value, file = value.as_py(), file.as_py()
+            if parts and missing > 0 and file == current:
+                parts += [VERSION.encode(), value]
+                missing -= len(VERSION) + len(value)
+                continue
+            if parts:
+                yield pa.RecordBatch.from_pydict({"value": [b"".join(parts)]})
+            parts, missing, current = [value], _stated_size(value) - len(value), file
+    if parts:
+        yield pa.RecordBatch.from_pydict({"value": [b"".join(parts)]})
+
+
 def _whole_records(batches):
     """The records of whole archive files, found by their stated lengths."""
-    size = re.compile(rb"^content-length:\s*(\d+)", re.IGNORECASE | re.MULTILINE)
     for batch in batches:
         for content in batch.column("content"):
             data, at = content.as_py(), 0
-            if data[:2] == b"\x1f\x8b":
-                import gzip
-
-                data = gzip.decompress(data)
-            while (at := data.find(b"WARC/", at)) >= 0:
-                begin = data.index(b"\n", at) + 1
+            while (at := data.find(VERSION.encode(), at)) >= 0:
+                begin = at + len(VERSION)
                 body = data.index(b"\r\n\r\n", begin) + 4
-                at = body + int(size.search(data, begin, body)[1])
+                at = body + int(_LENGTH.search(data, begin, body)[1])
                 yield pa.RecordBatch.from_pydict({"value": [data[begin:at]]})
 
 
@@ -137,8 +163,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """(type, id, concurrent_to, header, block) of each record in a folder of archives.
 
     Files are split at version lines and streamed.  Where a payload has such a line
-    itself, its record comes out shorter than it says; files with such a record are
-    read again as a whole, by the stated lengths.
+    itself, its record comes out shorter than it says; in files with such a record the
+    parts are joined by the stated lengths.  One task reads a compressed file from end
+    to end and so can stream it; others may be divided among tasks and are read as a whole.
     """
     raw = spark.read.text(path, lineSep=VERSION).select(
         F.col("value").cast("binary").alias("value"), F.col("_metadata.file_path").alias("file")
@@ -156,10 +183,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     records = parsed(raw)
     broken = [r["file"] for r in records.where(~F.col("whole")).select("file").distinct().collect()]
+    streamed = [file for file in broken if file.endswith(".gz")]
+    divided = [file for file in broken if not file.endswith(".gz")]
     if broken:
-        files = spark.read.format("binaryFile").load(broken).select("content")
-        again = parsed(files.mapInArrow(_whole_records, "value binary"))
-        records = records.where(~F.col("file").isin(broken)).drop("file").unionByName(again, True)
+        records = records.where(~F.col("file").isin(broken)).drop("file")
+    if streamed:
+        parts = raw.where(F.col("file").isin(streamed))
+        records = records.unionByName(parsed(parts.mapInArrow(_joined_records, "value binary")))
+    if divided:
+        files = spark.read.format("binaryFile").load(divided).select("content")
+        records = records.unionByName(parsed(files.mapInArrow(_whole_records, "value binary")))
     return records.select(
         F.lower(_field(F.col("header"), "WARC-Type")).alias("type"),
         _field(F.col("header"), "WARC-Record-ID").alias("id"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ FEWEST_WORDS = 20
 #: Percentage of words in repeated windows above which a document fails.
 MOST_REPEATED = 30
 WINDOW_WORDS = 8
+#: Spans of so many bytes are hashed one by one: running sums can't tell long regular patterns apart.
+LONG_SPAN = 256
 
 SYMBOLS = "#*$%&|<>"
 _SYMBOL_RUNS = re.compile(f"[{re.escape(SYMBOLS)}]+")
@@ -83,6 +86,14 @@ def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(flags)))[offsets])
 
 
+def _hashes(data: np.ndarray, sums: spans.Sums, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of spans that don't overlap."""
+    found = sums.hashes(starts, ends)
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN):
+        found[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    return found
+
+
 def _statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A row of ``STATISTICS`` for each text."""
     n = len(offsets) - 1
@@ -95,12 +106,12 @@ def _statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     first, last, line_bounds = spans.segments(data, offsets, spans.LINES)
     filled = np.searchsorted(starts, last) > np.searchsorted(starts, first)
     owner = spans.owners(line_bounds)[filled]
-    lines = spans.mixed(sums.hashes(first[filled], last[filled]) + owner.astype(np.uint64))
+    lines = spans.mixed(_hashes(data, sums, first[filled], last[filled]) + owner.astype(np.uint64))
     repeated = np.ones(len(lines), bool)
     repeated[np.unique(lines, return_index=True)[1]] = False
     dup_lines = np.bincount(owner[repeated], minlength=n)
 
-    windows, at = spans.grams(sums.hashes(starts, ends), bounds, WINDOW_WORDS)
+    windows, at = spans.grams(_hashes(data, sums, starts, ends), bounds, WINDOW_WORDS)
     windows = spans.mixed(windows + spans.owners(bounds)[at].astype(np.uint64))
     _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
     edge = np.zeros(len(starts) + 1, np.int64)
