@@ -103,27 +103,62 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def _rarest(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(shingle, set): the rarest shingles of each set, as many as it takes for similar sets to share one of them."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, shingle, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.lexsort((shingle, held[shingle], owner))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    # similar sets share percent % of the larger one, so they can't differ in all of these places
+    first = order[place <= np.repeat(sizes * (100 - percent) // 100, sizes)]
+    first = first[held[shingle[first]] > 1]
+    return shingle[first], owner[first]
+
+
 def _joined(
     groups: np.ndarray, sets: list[np.ndarray], tried: np.ndarray, percent: int, among: bool = True
 ) -> np.ndarray:
     """``groups`` with those merged that a similar pair links.
 
     Compares every set that ``tried`` marks with all that it doesn't mark and, with
-    ``among``, with each other, but for pairs that are in one group already.  Sets that had many
-    links are compared first, so that most others need a single comparison.
+    ``among``, with each other, but for pairs that are in one group already or share none of
+    their rarest shingles, which can't be similar.  All holders of a shingle are compared with one of
+    them first, and then with those that had many links, so that most need a single comparison.
     """
     groups = groups.copy()
     links = np.zeros(len(sets), np.int64)
-    done = ~tried
-    for i in np.flatnonzero(tried):
-        others = np.flatnonzero(done & (groups != groups[i]))
+    sizes = np.array([len(s) for s in sets])
+
+    def compare(i: int, others: np.ndarray) -> None:
+        wanted = (groups[others] != groups[i]) & ((tried[others] != tried[i]) | (among and tried[i]))
+        others = others[wanted]
         for j in others[np.argsort(-links[others], kind="stable")]:
             if groups[i] != groups[j] and _similar(sets[i], sets[j], percent):
                 links[i] += 1
                 links[j] += 1
                 low, high = sorted((groups[i], groups[j]))
                 groups[groups == high] = low
-        done[i] = among
+
+    shingle, owner = _rarest(sets, percent)
+    order = np.lexsort((owner, tried[owner], shingle))
+    shingle, owner = shingle[order], owner[order]
+    begins, ends = np.searchsorted(shingle, shingle), np.searchsorted(shingle, shingle, "right")
+    by_set = np.argsort(owner, kind="stable")
+    for own in np.split(by_set, np.flatnonzero(np.diff(owner[by_set])) + 1):
+        if len(own):
+            compare(owner[own[0]], np.unique(owner[begins[own]]))
+    # of two holders in different groups, one at least isn't in the group that most holders are in
+    by_group = np.lexsort((groups[owner], shingle))
+    apart = groups[owner] != groups[owner[by_group[(begins + ends) // 2]]]
+    left = by_set[apart[by_set]]
+    for own in np.split(left, np.flatnonzero(np.diff(owner[left])) + 1):
+        if len(own):
+            i = owner[own[0]]
+            held = np.concatenate([np.arange(begins[k], ends[k]) for k in own])
+            others = np.unique(owner[held[~apart[held] | (owner[held] > i)]])
+            small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+            compare(i, others[small * 100 >= percent * large])
     return groups
 
 
@@ -193,9 +228,9 @@ def link_documents(
         groups = _joined(np.arange(len(ids)), own, np.ones(len(ids), bool), percent)
         return pa.table({"set_id": ids, "group": ids[groups]})
 
-    groups = members.groupBy("component", "part").applyInArrow(within, "set_id bigint, group bigint")
+    groups = reliable_checkpoint(members.groupBy("component", "part").applyInArrow(within, "set_id bigint, group bigint"))
     if large:
-        groups = _joined_parts(members, reliable_checkpoint(groups), percent)
+        groups = _joined_parts(members, groups, percent)
     named_groups = groups.join(sets.select("set_id", "key"), "set_id")
     smallest = named_groups.groupBy("group").agg(F.min("key").alias("component_id"))
     linked = groups.join(smallest, "group").select("set_id", "component_id")

@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,18 @@ def test_benchmark_passages_are_found(spark):
     assert len(found) == len(texts)
 
 
+def test_dissimilar_candidates_are_not_compared_pair_by_pair(monkeypatch):
+    compared = []
+    similar = near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda *sets: compared.append(1) or similar(*sets))
+    # all share twenty common shingles and have twenty of their own; the last is a near copy of the first
+    sets = [np.r_[0:20, 100 * i : 100 * i + 20].astype(np.uint64) for i in range(1, 1001)]
+    sets.append(np.r_[sets[0][:-1], np.uint64(10**6)])
+    groups = near_duplicates._joined(np.arange(1001), sets, np.ones(1001, bool), 85)
+    assert groups[1000] == groups[0] and len(np.unique(groups)) == 1000
+    assert len(compared) < 5000
+
+
 @pytest.mark.parametrize("most", [near_duplicates.MOST_SHINGLES, 150])
 def test_near_duplicates_equal_brute_force(spark, most):
     """Also with candidate groups that are divided into many parts."""
