@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,6 +176,26 @@ def test_lone_pairs_of_edited_passages_are_found(spark):
     assert got.where("n_links = 1 AND component_id = doc_id - doc_id % 2").count() == len(texts)
 
 
+def test_compact_windows_are_the_upper_tree_nodes():
+    """Also in texts that repeat a token, whose first window stands for those inside it."""
+    pick = np.random.default_rng(5)
+
+    def nodes(order, first, end, above):
+        if end - first < 4:
+            return []
+        centre = first + int(order[first:end].argmin())
+        own = [] if order[centre] == above else [(first, centre, end - 1)]
+        return own + nodes(order, first, centre, None) + nodes(order, centre + 1, end, order[centre])
+
+    for most in (3, 30, 10**9) * 50:
+        bounds = np.concatenate(([0], np.cumsum(pick.integers(0, 30, 5))))
+        order = pick.integers(1, most, bounds[-1]).astype(np.uint64)
+        expected = [n for a, z in zip(bounds, bounds[1:]) for n in nodes(order, a, z, None)]
+        assert sorted(zip(*passages.compact_windows(order, bounds, 4))) == sorted(expected)
+    repeated = pa.RecordBatch.from_pydict({"row": [1], "text": ["x " * 3000]})
+    assert sum(b.num_rows for b in passages._windows([repeated])) == passages.HASHES
+
+
 def test_runs_of_several_passages_are_divided():
     import numpy as np
     tokens = np.random.default_rng(4).integers(0, 2**63, 900).astype(np.uint64)
