Shuffle marks once by student in student_progress

Symptom: student_progress shuffled the whole marks table three times: to drop copies, to follow each student, and to join the places.
Evidence: On 771,473 rows it wrote 87 MB and read 115 MB of shuffle data, 27 to 31 MB in each of the three stages.
Fix: Copies are dropped after the shuffle by student, in the sort order that following the semesters needs anyway, so the shuffle for copies alone is gone.
Effect: at 1 GB of input CPU 260 -> 264 s, shuffle 0.88 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 134 -> 118 MB; at 6 GB of input CPU 718 -> 624 s, shuffle 5.30 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 369 -> 269 MB; with hot keys, at 1 GB of input CPU 319 -> 258 s, shuffle 0.84 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 134 -> 118 MB.

@@ -59,9 +59,18 @@ def student_progress(marks: DataFrame) -> DataFrame:
     """Each student's semesters with the change of marks, the average so far and the place in the department.
 
     Places are taken from counts of each mark, so a department of very many students
-    is never sorted in one task.  Rows that repeat whole count once.
+    is never sorted in one task.  Rows that repeat whole count once: they are dropped
+    where a student's rows meet, so that one shuffle serves this and the semesters.
     """
-    rows = marks.select("student_id", "semester", "name", "department", "marks").distinct()
+    by_semester = Window.partitionBy("student_id").orderBy("semester", "name", "department", "marks")
+    # equal rows share a rank, which is the row number of the first
+    is_first = F.row_number().over(by_semester) == F.rank().over(by_semester)
+    rows = (
+        marks.select("student_id", "semester", "name", "department", "marks")
+        .withColumn("is_first", is_first)
+        .where("is_first")
+        .drop("is_first")
+    )
     group, value = ["semester", "department"], F.col("marks")
     counts = rows.groupBy(*group, "marks").agg(F.count("marks").alias("n"))
     in_group = Window.partitionBy(*group)
@@ -71,7 +80,6 @@ def student_progress(marks: DataFrame) -> DataFrame:
         F.when(value.isNotNull(), F.coalesce(higher, F.lit(0)) + 1).alias("place"),
         F.sum("n").over(in_group).alias("rivals"),
     )
-    by_semester = Window.partitionBy("student_id").orderBy("semester")
     before = by_semester.rowsBetween(Window.unboundedPreceding, -1)
     so_far = by_semester.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     followed = rows.withColumns(

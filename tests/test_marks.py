@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -70,6 +71,37 @@ def test_averages_and_threshold_of_known_marks(spark):
     assert [r.student_id for r in ops.above_threshold(df, 90).collect()] == [31]
 
 
+def test_progress_shuffles_marks_by_student_once(spark, sf001):
+    """Copies are dropped, and semesters followed, after one shuffle by student."""
+    progress = marks.student_progress(spark, sf001)
+    progress.collect()
+    plan = progress._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    written = [line for line in plan.splitlines() if "Exchange" in line and "ReusedExchange" not in line]
+    keys = re.findall(r" Exchange hashpartitioning\((.*), \d+\)", "\n".join(written))
+    assert [re.sub(r"#\d+L?", "", key) for key in keys if "student_id" in key] == ["student_id"]
+
+
+def test_progress_with_copies_and_missing_values(spark):
+    from tally.operators import marks as ops
+    # Marks made up for the test: copies, missing values, and two different rows of one semester.
+    rows = [
+        (1, "Ann", "CSE", 70, 1), (1, "Ann", "CSE", 70, 1), (1, "Ann", "CSE", 70, 1),
+        (1, "Ann", "CSE", None, 2), (1, "Ann", "CSE", None, 2), (1, "Ann", "CSE", 100, 3),
+        (2, None, None, 40, 1), (2, None, None, 40, 1), (3, "Cy", "CSE", 80, 1),
+        (4, "Di", "LAW", 50, 1), (4, "Dee", "LAW", 50, 1),
+        (None, None, None, None, None), (None, None, None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "student_id bigint, name string, department string, marks int, semester int")
+    found = ops.student_progress(df.repartition(5)).drop("name")
+    assert found.columns == ["student_id", "semester", "department", "marks", "change", "average_so_far", "place", "rivals"]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (1, 1, "CSE", 70, None, 70.0, 2, 2), (1, 2, "CSE", None, None, 70.0, None, 0), (1, 3, "CSE", 100, 30, 85.0, 1, 1),
+        (2, 1, None, 40, None, 40.0, 1, 1), (3, 1, "CSE", 80, None, 80.0, 1, 2),
+        (4, 1, "LAW", 50, None, 50.0, 1, 2), (4, 1, "LAW", 50, 0, 50.0, 1, 2),
+        (None, None, None, None, None, None, None, 0),
+    ], key=str)
+
+
 def test_partition_values_that_are_hard_to_store(spark, scratch):
     """Empty, NULL and special department values keep their rows through every partition job."""
     # Marks made up for the test.
